@@ -17,6 +17,7 @@ from velora.operators import appliances, films, recommend, rides, venues, zoning
 from velora.operators.zones import zone_table
 from velora.session import work_dir
 from velora.sources import tables
+from velora.sources.schemas import RIDE_COLUMNS
 
 DIGITS = 6
 
@@ -347,3 +348,47 @@ def als_similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 films whose ALS factors are most cosine-similar to film 589's."""
     fm, _, _ = _fitted(spark, data_dir)
     return recommend.similar_items(fm, _t(spark, data_dir, "films")).select("rank", "movie_id", "title", _r("similarity"))
+
+
+# --- streaming ----------------------------------------------------------------------------
+
+
+def _stream_dirs(spark, name):
+    base = work_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_ride_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides streamed from the table folder into a table holding each ride once."""
+    from velora import streaming
+
+    out, ck = _stream_dirs(spark, "stream-rides")
+    return streaming.ride_dedup(spark, data_dir, out, ck, pattern="rides.parquet").select(*RIDE_COLUMNS)
+
+
+def stream_station_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming distinct departures per start station and hour window."""
+    from velora import streaming
+
+    out, ck = _stream_dirs(spark, "stream-hourly")
+    return streaming.station_hourly_departures(spark, data_dir, out, ck, pattern="rides.parquet").select(
+        "station_id", "window_start", "departures"
+    )
+
+
+def stream_zone_daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming departures per start zone and date."""
+    from velora import streaming
+
+    out, ck = _stream_dirs(spark, "stream-zones")
+    return streaming.zone_daily_departures(spark, data_dir, _zones(spark, data_dir), out, ck, pattern="rides.parquet").select(
+        "zone_name", "day", "departures"
+    )
+
+
+def stream_film_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming upsert of rating events into the current-ratings table."""
+    from velora import streaming
+
+    out, ck = _stream_dirs(spark, "stream-ratings")
+    return streaming.rating_upserts(spark, data_dir, out, ck, pattern="film_ratings.parquet")
