@@ -58,11 +58,13 @@ def station_counts(rides: DataFrame) -> DataFrame:
 
 def ride_distances(rides: DataFrame) -> DataFrame:
     """Start-to-end great-circle distance in metres of every ride between two different stations."""
-    r = unique_rides(rides).filter(
+    # Copies of a ride are identical, so filtering before de-duplication keeps the same rides and
+    # lets the predicates reach the Parquet scan.
+    r = unique_rides(rides.filter(
         F.col("start_station_id").isNotNull()
         & F.col("end_station_id").isNotNull()
         & (F.col("start_station_id") != F.col("end_station_id"))
-    )
+    ))
     dist = haversine_km(
         F.col("start_station_latitude").cast("double"),
         F.col("start_station_longitude").cast("double"),
@@ -111,9 +113,9 @@ def distance_quantiles(rides: DataFrame, quantiles=(0.25, 0.5, 0.75, 0.9, 0.99),
 
 def station_duration_median(rides: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per start station: exact ride count and approximate median trip duration in seconds."""
-    r = unique_rides(rides).filter(
+    r = unique_rides(rides.filter(
         F.col("start_station_id").isNotNull() & F.col("tripduration").isNotNull()
-    )
+    ))
     return r.groupBy(F.col("start_station_id").alias("station_id")).agg(
         F.count(F.lit(1)).alias("rides"),
         F.percentile_approx("tripduration", 0.5, accuracy).cast("int").alias("median_s"),
@@ -234,9 +236,9 @@ def _pivot_means(means: DataFrame, keys: list[str]) -> DataFrame:
 
 def station_pair_flows(rides: DataFrame) -> DataFrame:
     """Rides per ordered (start station, end station) pair with both ids present."""
-    r = unique_rides(rides).filter(
+    r = unique_rides(rides.filter(
         F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
-    )
+    ))
     return r.groupBy("start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -256,7 +258,7 @@ def station_daily_net_flow(rides: DataFrame) -> DataFrame:
 def station_hourly_demand(rides: DataFrame) -> DataFrame:
     """Departures per start station and wall-clock hour, the number of dates with a departure in
     that hour, and departures per such date."""
-    r = unique_rides(rides).filter(F.col("start_station_id").isNotNull())
+    r = unique_rides(rides.filter(F.col("start_station_id").isNotNull()))
     daily = r.groupBy(
         F.col("start_station_id").alias("station_id"),
         F.hour("starttime").alias("hour"),
