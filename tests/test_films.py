@@ -46,7 +46,8 @@ def test_salted_self_pairs_split_a_hot_group(spark):
     rows = [(1, m, float(m % 5 + 1), 0) for m in range(60)] + [(2, m, 1.0, 0) for m in range(5)]
     df = spark.createDataFrame(rows, R).select("user_id", "movie_id", "rating")
     sizes = df.groupBy("user_id").count().withColumnRenamed("count", "n")
-    got = sorted((r.user_id, r.a.movie_id, r.b.movie_id) for r in salted_self_pairs(df, "user_id", "movie_id", sizes, chunk_rows=7).collect())
+    pairs = salted_self_pairs(df, "user_id", "movie_id", sizes, chunk_rows=7).collect()
+    got = sorted((r.user_id, min(r.a_movie_id, r.b_movie_id), max(r.a_movie_id, r.b_movie_id)) for r in pairs)
     want = sorted((u, a, b) for u, n in ((1, 60), (2, 5)) for a, b in itertools.combinations(range(n), 2))
     assert got == want
 

@@ -187,10 +187,10 @@ def pair_similarities(films: DataFrame, ratings: DataFrame, chunk_rows: int = 20
     sizes = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = salted_self_pairs(rated, "user_id", "movie_id", sizes, chunk_rows)
     sums = pairs.groupBy(
-        F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b")
+        F.least("a_movie_id", "b_movie_id").alias("movie_a"), F.greatest("a_movie_id", "b_movie_id").alias("movie_b")
     ).agg(
         F.count(F.lit(1)).alias("common_raters"),
-        F.sum(F.col("a.rating") * F.col("b.rating")).alias("dot"),
+        F.sum(F.col("a_rating") * F.col("b_rating")).alias("dot"),
     )
     norms = _norms(rated)
     na = norms.select(F.col("movie_id").alias("movie_a"), F.col("norm").alias("na"))

@@ -20,8 +20,9 @@ def unique_rides(rides: DataFrame) -> DataFrame:
     return rides.dropDuplicates(["ride_id"])
 
 
-def ride_ends(rides: DataFrame) -> DataFrame:
-    """Unpivot each ride into its two ends: ``ride_id, direction, station_id, name, lat, lon, ts``.
+def ride_ends(rides: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unpivot each ride into its two ends: ``ride_id, direction, station_id, name, lat, lon, ts``
+    (plus the ride columns named in ``keep``).
 
     ``direction`` is 'start' (start station, start time) or 'end' (end station, stop time).
     Coordinates are widened from float to double exactly.
@@ -38,6 +39,7 @@ def ride_ends(rides: DataFrame) -> DataFrame:
 
     return rides.select(
         "ride_id",
+        *keep,
         F.inline(F.array(end(START, "start", "starttime"), end(END, "end", "stoptime"))),
     )
 
@@ -139,17 +141,36 @@ def station_daily_counts(rides: DataFrame) -> DataFrame:
     )
 
 
-def station_daily_means(rides: DataFrame) -> DataFrame:
+def demand_counts(rides: DataFrame) -> DataFrame:
+    """The base of all station-demand figures: ride ends with a station id counted per
+    ``direction, station_id, lat, lon, day, daypart, start_weekday``.
+
+    ``day`` and ``daypart`` come from the end's own time (NULL when it is missing);
+    ``start_weekday`` (1 = Sunday .. 7 = Saturday) always from the ride's start. One scan, one
+    de-duplication and one aggregate; the result is bounded by stations x dates x dayparts, so
+    every daily, daypart and weekday mean is derived from it without touching the rides again.
+    """
+    r = unique_rides(rides).withColumn("start_weekday", F.dayofweek("starttime"))
+    ends = ride_ends(r, keep=("start_weekday",)).filter(F.col("station_id").isNotNull())
+    return ends.groupBy(
+        "direction", "station_id", "lat", "lon",
+        F.to_date("ts").alias("day"), daypart("ts").alias("daypart"), "start_weekday",
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _means(base: DataFrame, keys: list[str], weekday: int | None = None) -> DataFrame:
+    """Mean over active dates of the daily counts per ``direction, station_id, *keys``."""
+    b = base.filter(F.col("day").isNotNull())
+    if weekday is not None:
+        b = b.filter(F.col("start_weekday") == F.lit(weekday))
+    daily = b.groupBy("direction", "station_id", *keys, "day").agg(F.sum("n").alias("trips"))
+    return daily.groupBy("direction", "station_id", *keys).agg(F.avg("trips").alias("mean_trips"))
+
+
+def station_daily_means(rides: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Per station, mean departures and mean arrivals per active date; stations with both only."""
-    daily = station_daily_counts(rides)
-    return (
-        daily.groupBy("station_id")
-        .agg(
-            F.avg(F.when(F.col("direction") == START, F.col("trips"))).alias("mean_starts"),
-            F.avg(F.when(F.col("direction") == END, F.col("trips"))).alias("mean_ends"),
-        )
-        .filter(F.col("mean_starts").isNotNull() & F.col("mean_ends").isNotNull())
-    )
+    base = demand_counts(rides) if base is None else base
+    return _pivot_means(_means(base, []), ["station_id"])
 
 
 def with_dayparts(rides: DataFrame) -> DataFrame:
@@ -161,41 +182,29 @@ def with_dayparts(rides: DataFrame) -> DataFrame:
     )
 
 
-def _daypart_means(ends: DataFrame) -> DataFrame:
-    daily = ends.groupBy("direction", "station_id", "daypart", "day").agg(
-        F.count(F.lit(1)).alias("trips")
-    )
-    return daily.groupBy("direction", "station_id", "daypart").agg(
-        F.avg("trips").alias("mean_trips")
-    )
-
-
-def station_coordinates(rides: DataFrame) -> DataFrame:
+def station_coordinates(rides: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Distinct ``(direction, station_id, lat, lon)`` seen for each station id on each side."""
-    return (
-        ride_ends(unique_rides(rides))
-        .filter(F.col("station_id").isNotNull())
-        .select("direction", "station_id", "lat", "lon")
-        .distinct()
-    )
+    base = demand_counts(rides) if base is None else base
+    return base.select("direction", "station_id", "lat", "lon").distinct()
 
 
-def daypart_means(rides: DataFrame) -> DataFrame:
+def daypart_means(rides: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Mean daily rides per station and daypart for each direction, repeated once per coordinate
     pair the station had on that side (a moved station gives two rows with one mean)."""
-    means = _daypart_means(_counted_ends(rides))
-    return means.join(station_coordinates(rides), ["direction", "station_id"], "left").select(
+    base = demand_counts(rides) if base is None else base
+    means = _means(base, ["daypart"])
+    return means.join(station_coordinates(rides, base), ["direction", "station_id"], "left").select(
         "direction", "station_id", "daypart", "mean_trips", "lat", "lon"
     )
 
 
-def heatmap_frames(rides: DataFrame) -> DataFrame:
+def heatmap_frames(rides: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """One frame per daypart: the sorted list of (lat, lon, mean_starts) over start locations.
 
     A frame holds one entry per station location, a set fixed by the station network, so it is the
     size of a map layer, not of the ride data.
     """
-    starts = daypart_means(rides).filter(F.col("direction") == START)
+    starts = daypart_means(rides, base).filter(F.col("direction") == START)
     return starts.groupBy("daypart").agg(
         F.sort_array(
             F.collect_list(
@@ -209,18 +218,12 @@ def heatmap_frames(rides: DataFrame) -> DataFrame:
     )
 
 
-def weekday_profile(rides: DataFrame, weekday: int) -> DataFrame:
+def weekday_profile(rides: DataFrame, weekday: int, base: DataFrame | None = None) -> DataFrame:
     """For rides starting on ``weekday`` (1 = Sunday .. 7 = Saturday): mean daily departures and
     arrivals per station and daypart; arrivals are dated and bucketed by their stop time. Only cells
-    with both directions. Both directions share one two-level aggregate instead of a join."""
-    r = unique_rides(rides).filter(F.dayofweek("starttime") == F.lit(weekday))
-    ends = (
-        ride_ends(r)
-        .filter(F.col("station_id").isNotNull() & F.col("ts").isNotNull())
-        .withColumn("day", F.to_date("ts"))
-        .withColumn("daypart", daypart("ts"))
-    )
-    return _pivot_means(_daypart_means(ends), ["station_id", "daypart"])
+    with both directions, taken from one aggregate instead of a join."""
+    base = demand_counts(rides) if base is None else base
+    return _pivot_means(_means(base, ["daypart"], weekday), ["station_id", "daypart"])
 
 
 def _pivot_means(means: DataFrame, keys: list[str]) -> DataFrame:
@@ -299,24 +302,23 @@ def daily_ride_totals(rides: DataFrame) -> DataFrame:
     )
 
 
-def demand_report(rides: DataFrame, weekdays=(("wednesday", 4), ("sunday", 1))) -> DataFrame:
+def demand_report(rides: DataFrame, weekdays=(("wednesday", 4), ("sunday", 1)), base: DataFrame | None = None) -> DataFrame:
     """Mean daily departures and arrivals per station ('daily', daypart NULL) and, for each named
-    weekday, per station and daypart of the rides starting that weekday."""
-    daily = station_daily_means(rides).select(
+    weekday, per station and daypart of the rides starting that weekday. All sections come from
+    one :func:`demand_counts` base."""
+    base = demand_counts(rides) if base is None else base
+    daily = station_daily_means(rides, base).select(
         F.lit("daily").alias("section"),
         "station_id",
         F.lit(None).cast("string").alias("daypart"),
         "mean_starts",
         "mean_ends",
     )
-    parts = [daily]
+    out = daily
     for name, wd in weekdays:
-        parts.append(
-            weekday_profile(rides, wd).select(
+        out = out.unionByName(
+            weekday_profile(rides, wd, base).select(
                 F.lit(name).alias("section"), "station_id", "daypart", "mean_starts", "mean_ends"
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out

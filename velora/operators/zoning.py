@@ -48,10 +48,11 @@ def zone_counts(rides: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_totals(rides: DataFrame, zones: DataFrame, keep_one_sided: bool = False) -> DataFrame:
+def zone_totals(rides: DataFrame, zones: DataFrame, keep_one_sided: bool = False, counts: DataFrame | None = None) -> DataFrame:
     """Departures, arrivals and their total per named zone. By default zones missing either
-    direction are dropped; with ``keep_one_sided`` the missing side counts 0."""
-    c = zone_counts(rides, zones).filter(F.col("zone_name").isNotNull())
+    direction are dropped; with ``keep_one_sided`` the missing side counts 0. ``counts`` may pass
+    an already computed :func:`zone_counts`."""
+    c = (zone_counts(rides, zones) if counts is None else counts).filter(F.col("zone_name").isNotNull())
     t = c.groupBy("zone_name").agg(
         F.sum(F.when(F.col("direction") == START, F.col("trips"))).alias("departures"),
         F.sum(F.when(F.col("direction") == END, F.col("trips"))).alias("arrivals"),

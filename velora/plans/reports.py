@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from velora.operators import appliances, films, recommend, rides, venues, zoning
 from velora.operators.zones import zone_table
-from velora.session import checkpoint_root, job_session
+from velora.session import checkpoint_root, job_session, materialize
 from velora.sources import schemas
 from velora.sources.readers import read_csv, read_geojson_features, read_json_lines
 from velora.sources.writers import write_csv, write_table
@@ -71,10 +71,10 @@ def run_zone_trip_report(spark: SparkSession, rides_csv: str, zones_geojson: str
     r = read_csv(spark, rides_csv, schemas.RIDES, header=True)
     features = read_geojson_features(spark, zones_geojson)
     zones = zone_table(features)
-    counts = zoning.zone_counts(r, zones).orderBy("direction", F.col("trips").desc())
-    write_table(counts, f"{out_dir}/zone_counts")
+    counts = materialize(zoning.zone_counts(r, zones))
+    write_table(counts.orderBy("direction", F.col("trips").desc()), f"{out_dir}/zone_counts")
     totals = _save(
-        spark, zoning.zone_totals(r, zones).select("zone_name", "total").orderBy(F.col("total").desc()),
+        spark, zoning.zone_totals(r, zones, counts=counts).select("zone_name", "total").orderBy(F.col("total").desc()),
         out_dir, "zone_trip_report",
     )
     write_table(zoning.choropleth_table(totals, features), f"{out_dir}/zone_choropleth")
@@ -93,8 +93,9 @@ def run_station_demand_report(spark: SparkSession, rides_csv: str, out_dir: str)
     Sunday rides (the returned table); mean departures and arrivals per station and daypart with
     the station's coordinates (``daypart_means/``)."""
     r = read_csv(spark, rides_csv, schemas.RIDES, header=True)
-    write_table(rides.daypart_means(r), f"{out_dir}/daypart_means")
-    return _save(spark, rides.demand_report(r), out_dir, "station_demand_report")
+    base = materialize(rides.demand_counts(r))
+    write_table(rides.daypart_means(r, base), f"{out_dir}/daypart_means")
+    return _save(spark, rides.demand_report(r, base=base), out_dir, "station_demand_report")
 
 
 def run_genre_leaderboards_report(

@@ -38,6 +38,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/velora/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df):
+    """Reliable checkpoint of ``df`` in the checkpoint folder, computed once.
+
+    Cuts the lineage (so later jobs and retries after executor loss read the saved files instead of
+    recomputing the plan). The rows are kept in memory only while they are being written, because
+    an eager checkpoint otherwise evaluates the plan twice.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def recommended_conf(cores: int) -> dict[str, str]:
     """Settings the jobs are designed for: adaptive execution with skew splitting, and shuffle
     partitions sized to the cluster rather than Spark's fixed default."""
