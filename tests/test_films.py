@@ -84,3 +84,12 @@ def test_distinct_raters_sketch_within_tolerance(spark):
     rows = [(u, 1 + u % 2, 3.0, 0) for u in range(5000)]
     got = {r.genre: r.raters for r in films.genre_distinct_raters(fl, spark.createDataFrame(rows, R)).collect()}
     assert abs(got["Drama"] - 5000) <= 250 and abs(got["Comedy"] - 2500) <= 125
+
+
+def test_single_boards_equal_the_combined_leaderboards(spark, sf001):
+    fl = spark.read.parquet(f"{sf001}/films.parquet")
+    cur = films.current_ratings(spark.read.parquet(f"{sf001}/film_ratings.parquet"))
+    all_boards = films.leaderboards(fl, cur)
+    for fn in (films.most_rated, films.least_rated, films.best_rated, films.worst_rated):
+        one = fn(fl, cur)
+        assert one.exceptAll(all_boards.filter(f"board = '{fn.__name__}'").drop("board")).count() == 0

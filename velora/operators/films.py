@@ -100,7 +100,8 @@ BOARDS = (
 
 
 def leaderboards(
-    films: DataFrame, ratings: DataFrame, genres=("Drama", "Comedy", "Musical"), k: int = 10, more_than: int = 10
+    films: DataFrame, ratings: DataFrame, genres=("Drama", "Comedy", "Musical"), k: int = 10, more_than: int = 10,
+    boards: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Per chosen genre, the top ``k`` films by rating count (most, least) and by mean (best,
     worst) among films with more than ``more_than`` ratings; ties go to the lower film id.
@@ -111,6 +112,8 @@ def leaderboards(
     stats = genre_film_stats(films, ratings, more_than).filter(F.col("genre").isin(list(genres)))
     out = None
     for board, col, ascending in BOARDS:
+        if boards is not None and board not in boards:
+            continue
         key = F.col(col).asc() if ascending else F.col(col).desc()
         ranked = rank_rows(stats, [key, F.col("movie_id").asc()], k, partition_by=["genre"])
         ranked = ranked.select(
@@ -121,6 +124,30 @@ def leaderboards(
     return out
 
 
+def _board(films: DataFrame, ratings: DataFrame, board: str, genres, k: int, more_than: int) -> DataFrame:
+    return leaderboards(films, ratings, genres, k, more_than, boards=(board,)).drop("board")
+
+
+def most_rated(films: DataFrame, ratings: DataFrame, genres=("Drama", "Comedy", "Musical"), k: int = 10, more_than: int = 10) -> DataFrame:
+    """Per genre, the ``k`` films with the most ratings (more than ``more_than``)."""
+    return _board(films, ratings, "most_rated", genres, k, more_than)
+
+
+def least_rated(films: DataFrame, ratings: DataFrame, genres=("Drama", "Comedy", "Musical"), k: int = 10, more_than: int = 10) -> DataFrame:
+    """Per genre, the ``k`` films with the fewest ratings among those with more than ``more_than``."""
+    return _board(films, ratings, "least_rated", genres, k, more_than)
+
+
+def best_rated(films: DataFrame, ratings: DataFrame, genres=("Drama", "Comedy", "Musical"), k: int = 10, more_than: int = 10) -> DataFrame:
+    """Per genre, the ``k`` films with the highest mean rating (more than ``more_than`` ratings)."""
+    return _board(films, ratings, "best_rated", genres, k, more_than)
+
+
+def worst_rated(films: DataFrame, ratings: DataFrame, genres=("Drama", "Comedy", "Musical"), k: int = 10, more_than: int = 10) -> DataFrame:
+    """Per genre, the ``k`` films with the lowest mean rating (more than ``more_than`` ratings)."""
+    return _board(films, ratings, "worst_rated", genres, k, more_than)
+
+
 def similar_by_mean(films: DataFrame, ratings: DataFrame, target: int = 589, k: int = 10) -> DataFrame:
     """Cosine between one-element vectors: each film's mean current rating against the target's
     current rating from its lowest user id. For positive ratings every score is 1.0, the target
