@@ -15,9 +15,26 @@ from velora.functions import daypart, haversine_km
 START, END = "start", "end"
 
 
-def unique_rides(rides: DataFrame) -> DataFrame:
-    """One row per ``ride_id``; repeated deliveries of a ride are identical copies."""
-    return rides.dropDuplicates(["ride_id"])
+def unique_rides(rides: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per ``ride_id``; repeated deliveries of a ride are identical copies.
+
+    With ``cols``, only ``ride_id`` and those columns are kept, and copies are removed with
+    ``distinct`` over them: because copies are identical this equals de-duplicating by id, and it
+    runs as a hash aggregate that drops copies map-side, instead of sorting whole rows.
+    """
+    if cols is None:
+        return rides.dropDuplicates(["ride_id"])
+    keep = ["ride_id"] + [c for c in cols if c != "ride_id"]
+    return rides.select(*keep).distinct()
+
+
+def end_columns(names: bool = False) -> list[str]:
+    """Ride columns that :func:`ride_ends` reads (station ids, coordinates, times; optionally names)."""
+    cols = [f"{side}_station_{f}" for side in ("start", "end") for f in ("id", "latitude", "longitude")]
+    cols += ["starttime", "stoptime"]
+    if names:
+        cols += ["start_station_name", "end_station_name"]
+    return cols
 
 
 def ride_ends(rides: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -28,10 +45,11 @@ def ride_ends(rides: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Coordinates are widened from float to double exactly.
     """
     def end(direction: str, prefix: str, ts: str):
+        name = f"{prefix}_station_name"
         return F.struct(
             F.lit(direction).alias("direction"),
             F.col(f"{prefix}_station_id").alias("station_id"),
-            F.col(f"{prefix}_station_name").alias("name"),
+            (F.col(name) if name in rides.columns else F.lit(None).cast("string")).alias("name"),
             F.col(f"{prefix}_station_latitude").cast("double").alias("lat"),
             F.col(f"{prefix}_station_longitude").cast("double").alias("lon"),
             F.col(ts).alias("ts"),
@@ -50,7 +68,7 @@ def station_counts(rides: DataFrame) -> DataFrame:
     A moved station gives one row per coordinate pair; a NULL id with coordinates is its own row;
     an end with no id and no coordinates is not counted.
     """
-    ends = ride_ends(unique_rides(rides)).filter(
+    ends = ride_ends(unique_rides(rides, end_columns())).filter(
         F.col("station_id").isNotNull() | F.col("lat").isNotNull() | F.col("lon").isNotNull()
     )
     return ends.groupBy("direction", "station_id", "lat", "lon").agg(
@@ -66,7 +84,7 @@ def ride_distances(rides: DataFrame) -> DataFrame:
         F.col("start_station_id").isNotNull()
         & F.col("end_station_id").isNotNull()
         & (F.col("start_station_id") != F.col("end_station_id"))
-    ))
+    ), [c for c in end_columns() if c.endswith(("_id", "itude"))] + ["usertype"])
     dist = haversine_km(
         F.col("start_station_latitude").cast("double"),
         F.col("start_station_longitude").cast("double"),
@@ -117,7 +135,7 @@ def station_duration_median(rides: DataFrame, accuracy: int = 10000) -> DataFram
     """Per start station: exact ride count and approximate median trip duration in seconds."""
     r = unique_rides(rides.filter(
         F.col("start_station_id").isNotNull() & F.col("tripduration").isNotNull()
-    ))
+    ), ["start_station_id", "tripduration"])
     return r.groupBy(F.col("start_station_id").alias("station_id")).agg(
         F.count(F.lit(1)).alias("rides"),
         F.percentile_approx("tripduration", 0.5, accuracy).cast("int").alias("median_s"),
@@ -127,7 +145,7 @@ def station_duration_median(rides: DataFrame, accuracy: int = 10000) -> DataFram
 def _counted_ends(rides: DataFrame) -> DataFrame:
     """Ride ends with a station id and a time, with their calendar day and daypart."""
     return (
-        ride_ends(unique_rides(rides))
+        ride_ends(unique_rides(rides, end_columns()))
         .filter(F.col("station_id").isNotNull() & F.col("ts").isNotNull())
         .withColumn("day", F.to_date("ts"))
         .withColumn("daypart", daypart("ts"))
@@ -150,7 +168,7 @@ def demand_counts(rides: DataFrame) -> DataFrame:
     de-duplication and one aggregate; the result is bounded by stations x dates x dayparts, so
     every daily, daypart and weekday mean is derived from it without touching the rides again.
     """
-    r = unique_rides(rides).withColumn("start_weekday", F.dayofweek("starttime"))
+    r = unique_rides(rides, end_columns()).withColumn("start_weekday", F.dayofweek("starttime"))
     ends = ride_ends(r, keep=("start_weekday",)).filter(F.col("station_id").isNotNull())
     return ends.groupBy(
         "direction", "station_id", "lat", "lon",
@@ -175,7 +193,7 @@ def station_daily_means(rides: DataFrame, base: DataFrame | None = None) -> Data
 
 def with_dayparts(rides: DataFrame) -> DataFrame:
     """One row per ride with the daypart of its start and of its stop."""
-    return unique_rides(rides).select(
+    return unique_rides(rides, ["starttime", "stoptime"]).select(
         "ride_id",
         daypart("starttime").alias("start_daypart"),
         daypart("stoptime").alias("end_daypart"),
@@ -241,7 +259,7 @@ def station_pair_flows(rides: DataFrame) -> DataFrame:
     """Rides per ordered (start station, end station) pair with both ids present."""
     r = unique_rides(rides.filter(
         F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
-    ))
+    ), ["start_station_id", "end_station_id"])
     return r.groupBy("start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -261,7 +279,7 @@ def station_daily_net_flow(rides: DataFrame) -> DataFrame:
 def station_hourly_demand(rides: DataFrame) -> DataFrame:
     """Departures per start station and wall-clock hour, the number of dates with a departure in
     that hour, and departures per such date."""
-    r = unique_rides(rides.filter(F.col("start_station_id").isNotNull()))
+    r = unique_rides(rides.filter(F.col("start_station_id").isNotNull()), ["start_station_id", "starttime"])
     daily = r.groupBy(
         F.col("start_station_id").alias("station_id"),
         F.hour("starttime").alias("hour"),
@@ -277,7 +295,7 @@ def station_hourly_demand(rides: DataFrame) -> DataFrame:
 def station_directory(rides: DataFrame) -> DataFrame:
     """Every distinct (station_id, name, lat, lon) seen at a ride end, with its number of uses and
     first and last time seen."""
-    ends = ride_ends(unique_rides(rides)).filter(F.col("station_id").isNotNull())
+    ends = ride_ends(unique_rides(rides, end_columns(names=True))).filter(F.col("station_id").isNotNull())
     return ends.groupBy("station_id", "name", "lat", "lon").agg(
         F.count(F.lit(1)).alias("uses"),
         F.min("ts").alias("first_seen"),
@@ -287,7 +305,7 @@ def station_directory(rides: DataFrame) -> DataFrame:
 
 def daily_ride_totals(rides: DataFrame) -> DataFrame:
     """Rides per start date, by user type, and round trips (same non-NULL station at both ends)."""
-    r = unique_rides(rides)
+    r = unique_rides(rides, ["starttime", "usertype", "start_station_id", "end_station_id"])
     return r.groupBy(F.to_date("starttime").alias("day")).agg(
         F.count(F.lit(1)).alias("rides"),
         F.count(F.when(F.col("usertype") == "Subscriber", F.lit(1))).alias("subscriber_rides"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velora.operators.rides import END, START, ride_ends, unique_rides
+from velora.operators.rides import END, START, end_columns, ride_ends, unique_rides
 from velora.operators.zones import choose_cell_size, zone_lookup
 
 
@@ -30,7 +30,7 @@ def station_zones(rides: DataFrame, zones: DataFrame) -> DataFrame:
 
 def _zoned_end_counts(rides: DataFrame, zones: DataFrame) -> DataFrame:
     counts = (
-        ride_ends(unique_rides(rides))
+        ride_ends(unique_rides(rides, end_columns()))
         .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .groupBy("direction", "lat", "lon")
         .agg(F.count(F.lit(1)).alias("trips"))
@@ -77,7 +77,8 @@ def choropleth_table(totals: DataFrame, features: DataFrame) -> DataFrame:
 def zone_flow_matrix(rides: DataFrame, zones: DataFrame) -> DataFrame:
     """Rides from each origin zone to each destination zone, both ends zoned by coordinates.
     Rides missing a coordinate are not counted; NULL zones are kept as their own rows."""
-    r = unique_rides(rides).select(
+    coords = ["start_station_latitude", "start_station_longitude", "end_station_latitude", "end_station_longitude"]
+    r = unique_rides(rides, coords).select(
         F.col("start_station_latitude").cast("double").alias("slat"),
         F.col("start_station_longitude").cast("double").alias("slon"),
         F.col("end_station_latitude").cast("double").alias("elat"),
