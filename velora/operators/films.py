@@ -91,6 +91,16 @@ def user_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
+def yearly_means(ratings: DataFrame) -> DataFrame:
+    """Per film and calendar year (UTC) of the rating time: number and mean of current ratings,
+    to follow how opinion of a film drifts. The year is derived from whole days since the epoch,
+    so it does not depend on the session time zone."""
+    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
+    return ratings.groupBy("movie_id", year.alias("year")).agg(
+        F.count(F.lit(1)).alias("num_ratings"), F.avg("rating").alias("mean_rating")
+    )
+
+
 BOARDS = (
     ("most_rated", "num_ratings", False),
     ("least_rated", "num_ratings", True),

@@ -320,6 +320,19 @@ def daily_ride_totals(rides: DataFrame) -> DataFrame:
     )
 
 
+def round_trip_share(rides: DataFrame) -> DataFrame:
+    """Per start station: rides, rides returning to the same station, and their share."""
+    r = unique_rides(rides.filter(F.col("start_station_id").isNotNull()), ["start_station_id", "end_station_id"])
+    return (
+        r.groupBy(F.col("start_station_id").alias("station_id"))
+        .agg(
+            F.count(F.lit(1)).alias("rides"),
+            F.count(F.when(F.col("end_station_id") == F.col("start_station_id"), F.lit(1))).alias("round_trips"),
+        )
+        .withColumn("share", F.col("round_trips") / F.col("rides"))
+    )
+
+
 def demand_report(rides: DataFrame, weekdays=(("wednesday", 4), ("sunday", 1)), base: DataFrame | None = None) -> DataFrame:
     """Mean daily departures and arrivals per station ('daily', daypart NULL) and, for each named
     weekday, per station and daypart of the rides starting that weekday. All sections come from

@@ -98,3 +98,25 @@ def zone_flow_matrix(rides: DataFrame, zones: DataFrame) -> DataFrame:
         .join(d, (F.col("elon") == F.col("dx")) & (F.col("elat") == F.col("dy")), "left")
     )
     return j.groupBy("origin_zone", "destination_zone").agg(F.sum("trips").cast("bigint").alias("trips"))
+
+
+def zone_hourly_flows(rides: DataFrame, zones: DataFrame) -> DataFrame:
+    """Departures and arrivals per zone name and wall-clock hour, for dispatch planning.
+
+    Each ride end with coordinates and a time counts in the zone containing it (NULL zone for none
+    or an unnamed one), at the hour of its own time. Ends are counted per location and hour first,
+    so only distinct locations are zoned.
+    """
+    ends = (
+        ride_ends(unique_rides(rides, end_columns()))
+        .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("direction", "lat", "lon", F.hour("ts").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    coords = ends.select(F.col("lon").alias("_x"), F.col("lat").alias("_y")).distinct()
+    hits = zone_lookup(coords, zones, choose_cell_size(zones))
+    j = ends.join(hits, (F.col("lon") == F.col("_x")) & (F.col("lat") == F.col("_y")), "left")
+    return j.groupBy("zone_name", "hour").agg(
+        F.coalesce(F.sum(F.when(F.col("direction") == START, F.col("trips"))), F.lit(0)).cast("bigint").alias("departures"),
+        F.coalesce(F.sum(F.when(F.col("direction") == END, F.col("trips"))), F.lit(0)).cast("bigint").alias("arrivals"),
+    )

@@ -223,6 +223,18 @@ def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return zoning.zone_flow_matrix(_t(spark, data_dir, "rides"), _zones(spark, data_dir))
 
 
+def zone_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and arrivals per zone and hour of day."""
+    return zoning.zone_hourly_flows(_t(spark, data_dir, "rides"), _zones(spark, data_dir)).select(
+        "zone_name", "hour", "departures", "arrivals"
+    )
+
+
+def station_round_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each start station's rides that return to it."""
+    return rides.round_trip_share(_t(spark, data_dir, "rides")).select("station_id", "rides", "round_trips", _r("share"))
+
+
 # --- appliances -----------------------------------------------------------------------------
 
 
@@ -254,6 +266,11 @@ def film_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return films.film_genres(_t(spark, data_dir, "films"))
 
 
+def film_yearly_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean current rating per film and rating year."""
+    return films.yearly_means(_current(spark, data_dir)).select("movie_id", "year", "num_ratings", "mean_rating")
+
+
 def genre_film_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films per chosen genre."""
     return films.genre_film_counts(_t(spark, data_dir, "films"))
