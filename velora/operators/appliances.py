@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velora.defaults import LOW_RATING_BELOW, MIN_REVIEWS_EXCLUSIVE, TOP_K
 from velora.operators.pairs import rank_rows
 
 
@@ -39,7 +40,7 @@ def item_ratings(reviews: DataFrame, meta: DataFrame) -> DataFrame:
     return per_item.join(titles, "item", "left").select("item", "reviews", "mean_rating", "title")
 
 
-def lowest_mean_rated(reviews: DataFrame, meta: DataFrame, k: int = 10, min_reviews: int = 10) -> DataFrame:
+def lowest_mean_rated(reviews: DataFrame, meta: DataFrame, k: int = TOP_K, min_reviews: int = MIN_REVIEWS_EXCLUSIVE) -> DataFrame:
     """The ``k`` products with the lowest mean rating among those with more than ``min_reviews``
     reviews; ties go to the lower product code. Products missing from the metadata still rank."""
     items = item_ratings(reviews, meta).filter(F.col("reviews") > min_reviews)
@@ -47,7 +48,7 @@ def lowest_mean_rated(reviews: DataFrame, meta: DataFrame, k: int = 10, min_revi
     return ranked.select(F.col("rank").cast("int").alias("rank"), "item", "title", "mean_rating", "reviews")
 
 
-def lowest_rated_pairs(reviews: DataFrame, meta: DataFrame, below: float = 3.0, k: int = 10) -> DataFrame:
+def lowest_rated_pairs(reviews: DataFrame, meta: DataFrame, below: float = LOW_RATING_BELOW, k: int = TOP_K) -> DataFrame:
     """The ``k`` lowest distinct (rating, title) pairs among single reviews rated below ``below``.
 
     Single reviews are ranked, not product means. Empty titles are dropped, NULL titles kept and

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velora.defaults import CHOSEN_GENRES, MIN_RATINGS_EXCLUSIVE, TARGET_FILM, TOP_K
 from velora.functions import genre_tokens
 from velora.operators.pairs import rank_rows, salted_self_pairs
 
@@ -47,13 +48,13 @@ def film_genres(films: DataFrame) -> DataFrame:
     )
 
 
-def genre_film_counts(films: DataFrame, genres=("Drama", "Comedy", "Musical")) -> DataFrame:
+def genre_film_counts(films: DataFrame, genres=CHOSEN_GENRES) -> DataFrame:
     """Films listing each chosen genre, rated or not; genres with no film give no row."""
     g = film_genres(films).filter(F.col("genre").isin(list(genres)))
     return g.groupBy("genre").agg(F.countDistinct("movie_id").alias("films"))
 
 
-def genre_film_stats(films: DataFrame, ratings: DataFrame, more_than: int = 10) -> DataFrame:
+def genre_film_stats(films: DataFrame, ratings: DataFrame, more_than: int = MIN_RATINGS_EXCLUSIVE) -> DataFrame:
     """Per genre and film: mean rating and rating count, for films with more than ``more_than``
     current ratings. Ratings of films missing from ``films`` are not used."""
     stats = film_stats(ratings).filter(F.col("num_ratings") > more_than)
@@ -110,7 +111,7 @@ BOARDS = (
 
 
 def leaderboards(
-    films: DataFrame, ratings: DataFrame, genres=("Drama", "Comedy", "Musical"), k: int = 10, more_than: int = 10,
+    films: DataFrame, ratings: DataFrame, genres=CHOSEN_GENRES, k: int = TOP_K, more_than: int = MIN_RATINGS_EXCLUSIVE,
     boards: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Per chosen genre, the top ``k`` films by rating count (most, least) and by mean (best,
@@ -138,27 +139,27 @@ def _board(films: DataFrame, ratings: DataFrame, board: str, genres, k: int, mor
     return leaderboards(films, ratings, genres, k, more_than, boards=(board,)).drop("board")
 
 
-def most_rated(films: DataFrame, ratings: DataFrame, genres=("Drama", "Comedy", "Musical"), k: int = 10, more_than: int = 10) -> DataFrame:
+def most_rated(films: DataFrame, ratings: DataFrame, genres=CHOSEN_GENRES, k: int = TOP_K, more_than: int = MIN_RATINGS_EXCLUSIVE) -> DataFrame:
     """Per genre, the ``k`` films with the most ratings (more than ``more_than``)."""
     return _board(films, ratings, "most_rated", genres, k, more_than)
 
 
-def least_rated(films: DataFrame, ratings: DataFrame, genres=("Drama", "Comedy", "Musical"), k: int = 10, more_than: int = 10) -> DataFrame:
+def least_rated(films: DataFrame, ratings: DataFrame, genres=CHOSEN_GENRES, k: int = TOP_K, more_than: int = MIN_RATINGS_EXCLUSIVE) -> DataFrame:
     """Per genre, the ``k`` films with the fewest ratings among those with more than ``more_than``."""
     return _board(films, ratings, "least_rated", genres, k, more_than)
 
 
-def best_rated(films: DataFrame, ratings: DataFrame, genres=("Drama", "Comedy", "Musical"), k: int = 10, more_than: int = 10) -> DataFrame:
+def best_rated(films: DataFrame, ratings: DataFrame, genres=CHOSEN_GENRES, k: int = TOP_K, more_than: int = MIN_RATINGS_EXCLUSIVE) -> DataFrame:
     """Per genre, the ``k`` films with the highest mean rating (more than ``more_than`` ratings)."""
     return _board(films, ratings, "best_rated", genres, k, more_than)
 
 
-def worst_rated(films: DataFrame, ratings: DataFrame, genres=("Drama", "Comedy", "Musical"), k: int = 10, more_than: int = 10) -> DataFrame:
+def worst_rated(films: DataFrame, ratings: DataFrame, genres=CHOSEN_GENRES, k: int = TOP_K, more_than: int = MIN_RATINGS_EXCLUSIVE) -> DataFrame:
     """Per genre, the ``k`` films with the lowest mean rating (more than ``more_than`` ratings)."""
     return _board(films, ratings, "worst_rated", genres, k, more_than)
 
 
-def similar_by_mean(films: DataFrame, ratings: DataFrame, target: int = 589, k: int = 10) -> DataFrame:
+def similar_by_mean(films: DataFrame, ratings: DataFrame, target: int = TARGET_FILM, k: int = TOP_K) -> DataFrame:
     """Cosine between one-element vectors: each film's mean current rating against the target's
     current rating from its lowest user id. For positive ratings every score is 1.0, the target
     included; the ranking then falls back to the lower film id. No rows for an unrated target."""
@@ -185,7 +186,7 @@ def _norms(ratings: DataFrame) -> DataFrame:
     return film_stats(ratings).select("movie_id", F.sqrt("sum_sq").alias("norm"))
 
 
-def similar_films(films: DataFrame, ratings: DataFrame, target: int = 589, k: int = 10) -> DataFrame:
+def similar_films(films: DataFrame, ratings: DataFrame, target: int = TARGET_FILM, k: int = TOP_K) -> DataFrame:
     """The ``k`` films most cosine-similar to ``target`` over per-user rating vectors (a missing
     rating counts 0, norms over the full vectors). Only films sharing a rater with the target.
 

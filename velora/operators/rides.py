@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velora.defaults import DISTANCE_QUANTILES, REPORT_WEEKDAYS
 from velora.functions import daypart, haversine_km
 
 START, END = "start", "end"
@@ -118,7 +119,7 @@ def distance_stats_by_usertype(rides: DataFrame) -> DataFrame:
     return d.groupBy("usertype").agg(F.count(F.lit(1)).alias("rides"), *_distance_aggs())
 
 
-def distance_quantiles(rides: DataFrame, quantiles=(0.25, 0.5, 0.75, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
+def distance_quantiles(rides: DataFrame, quantiles=DISTANCE_QUANTILES, accuracy: int = 10000) -> DataFrame:
     """Approximate distance quantiles (metres); rank error at most ``1 / accuracy`` of the count."""
     qs = list(quantiles)
     d = ride_distances(rides).filter(F.col("distance_m").isNotNull())
@@ -333,7 +334,7 @@ def round_trip_share(rides: DataFrame) -> DataFrame:
     )
 
 
-def demand_report(rides: DataFrame, weekdays=(("wednesday", 4), ("sunday", 1)), base: DataFrame | None = None) -> DataFrame:
+def demand_report(rides: DataFrame, weekdays=REPORT_WEEKDAYS, base: DataFrame | None = None) -> DataFrame:
     """Mean daily departures and arrivals per station ('daily', daypart NULL) and, for each named
     weekday, per station and daypart of the rides starting that weekday. All sections come from
     one :func:`demand_counts` base."""

@@ -14,6 +14,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velora.defaults import CHOSEN_GENRES, LOW_RATING_BELOW, SPLIT_SEED, TARGET_FILM, TOP_K
 from velora.operators import appliances, films, recommend, rides, venues, zoning
 from velora.operators.zones import zone_table
 from velora.session import checkpoint_root, job_session, materialize
@@ -35,14 +36,14 @@ def _round(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def run_venue_distance_report(spark: SparkSession, venues_csv: str, out_dir: str, header: bool = False) -> DataFrame:
-    """The 10 venues nearest (55.751244, 37.618423), then the 10 closest and 10 farthest pairs."""
+    """The k venues nearest the default query point, then the k closest and k farthest pairs."""
     v = read_csv(spark, venues_csv, schemas.VENUES, header=header)
     report = _round(venues.distance_report(v), "distance_km")
     return _save(spark, report, out_dir, "venue_distance_report")
 
 
 def run_lowest_rated_appliances_report(
-    spark: SparkSession, reviews_csv: str, meta_json: str, out_dir: str, below: float = 3.0, k: int = 10
+    spark: SparkSession, reviews_csv: str, meta_json: str, out_dir: str, below: float = LOW_RATING_BELOW, k: int = TOP_K
 ) -> DataFrame:
     """Mean rating over all reviews (``mean_rating/``), and the k lowest (rating, title) pairs among
     single reviews under the threshold, as CSV with header ``rating,title`` (``lowest_rated/``)."""
@@ -55,7 +56,7 @@ def run_lowest_rated_appliances_report(
 
 
 def run_similar_films_report(
-    spark: SparkSession, ratings_csv: str, films_csv: str, out_dir: str, target: int = 589, k: int = 10
+    spark: SparkSession, ratings_csv: str, films_csv: str, out_dir: str, target: int = TARGET_FILM, k: int = TOP_K
 ) -> DataFrame:
     """The k films most cosine-similar to ``target`` by per-user rating vectors."""
     ratings = read_csv(spark, ratings_csv, schemas.FILM_RATINGS, header=True)
@@ -99,7 +100,7 @@ def run_station_demand_report(spark: SparkSession, rides_csv: str, out_dir: str)
 
 
 def run_genre_leaderboards_report(
-    spark: SparkSession, films_csv: str, ratings_csv: str, out_dir: str, genres=("Drama", "Comedy", "Musical"), k: int = 10
+    spark: SparkSession, films_csv: str, ratings_csv: str, out_dir: str, genres=CHOSEN_GENRES, k: int = TOP_K
 ) -> DataFrame:
     """Films per chosen genre, largest first (``genre_counts/``), and the most, least, best and
     worst rated films per genre among films with more than ten ratings (the returned table)."""
@@ -109,7 +110,7 @@ def run_genre_leaderboards_report(
     return _save(spark, films.leaderboards(f, ratings, genres, k), out_dir, "genre_leaderboards_report")
 
 
-def run_als_evaluation_report(spark: SparkSession, ratings_csv: str, out_dir: str, seed: int = 42) -> DataFrame:
+def run_als_evaluation_report(spark: SparkSession, ratings_csv: str, out_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Training mean, mean-baseline RMSE and ALS RMSE on the hashed 80/20 split; column types of
     the ratings file are inferred. The fitted model is saved under ``model/``."""
     checkpoint_root(spark)
