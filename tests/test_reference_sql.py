@@ -15,11 +15,14 @@ def test_query_matches_reference_sql(spark, sf001, name):
     assert diff(rows, expected) == []
 
 
-@pytest.mark.parametrize("name", ["station_zone_assignment", "zone_flow_matrix", "closest_venue_pairs",
-                                  "farthest_venue_pairs", "nearest_venue_per_venue", "genre_mean_ratings",
-                                  "station_daypart_means", "appliance_item_ratings"])
+@pytest.mark.parametrize("name", reference_sql.names())
 def test_query_matches_reference_sql_on_irregular_rows(spark, data_root, name):
-    d = f"{data_root}/sf0.001"
+    """The same check on a copy of the tables with NULLs, repeated rows and repeated keys."""
+    import os
+
+    d = f"{data_root}/odd"
+    if not os.path.isdir(d):
+        pytest.skip("no irregular copy of the tables next to the scale folders")
     df = getattr(catalog, name)(spark, d)
     cols, expected = duckdb_rows(d, reference_sql.load(name))
     assert diff(df.collect(), expected) == []
