@@ -1,5 +1,7 @@
 """Report jobs: each reads raw files, computes its report and writes it to an output folder.
 
+The output folder must not hold the outputs already: a job never replaces existing files.
+
 Every job is one function ``run_<report>(spark, <inputs...>, out_dir)`` that returns the main report
 table as read back from ``out_dir``; ``python -m velora.plans.reports <report> ...`` runs the same
 function from the command line. Raw inputs are read with their declared schemas, fields bound by
