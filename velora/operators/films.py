@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from velora.defaults import CHOSEN_GENRES, MIN_RATINGS_EXCLUSIVE, TARGET_FILM, TOP_K
 from velora.functions import genre_tokens
-from velora.operators.pairs import rank_rows, salted_self_pairs
+from velora.operators.pairs import rank_rows, salted_self_pairs, spread
 
 
 def current_ratings(events: DataFrame) -> DataFrame:
@@ -223,12 +223,17 @@ def pair_similarities(films: DataFrame, ratings: DataFrame, chunk_rows: int = 20
     """
     rated = ratings.join(films.select("movie_id"), "movie_id", "left_semi").select("user_id", "movie_id", "rating")
     sizes = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = salted_self_pairs(rated, "user_id", "movie_id", sizes, chunk_rows)
-    sums = pairs.groupBy(
-        F.least("a_movie_id", "b_movie_id").alias("movie_a"), F.greatest("a_movie_id", "b_movie_id").alias("movie_b")
-    ).agg(
+    pairs = salted_self_pairs(rated, "user_id", "movie_id", sizes, chunk_rows).select(
+        F.least("a_movie_id", "b_movie_id").alias("movie_a"),
+        F.greatest("a_movie_id", "b_movie_id").alias("movie_b"),
+        (F.col("a_rating") * F.col("b_rating")).alias("product"),
+    )
+    # A film pair gets one contribution per common rater, spread over all tasks, so map-side
+    # combining removes little; partitioning on the pair first lets each task aggregate only its
+    # own pairs.
+    sums = spread(pairs, "movie_a", "movie_b").groupBy("movie_a", "movie_b").agg(
         F.count(F.lit(1)).alias("common_raters"),
-        F.sum(F.col("a_rating") * F.col("b_rating")).alias("dot"),
+        F.sum("product").alias("dot"),
     )
     norms = _norms(rated)
     na = norms.select(F.col("movie_id").alias("movie_a"), F.col("norm").alias("na"))
