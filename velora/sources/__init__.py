@@ -6,6 +6,7 @@ from velora.sources.readers import (
     read_json_lines,
     read_geojson_features,
     read_table,
+    read_zones,
 )
 from velora.sources.writers import write_csv, write_table
 
@@ -15,6 +16,7 @@ __all__ = [
     "read_json_lines",
     "read_geojson_features",
     "read_table",
+    "read_zones",
     "write_csv",
     "write_table",
 ]
