@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velora.llm import classifier, forest, mixing, packing
+from velora.llm import classifier, forest, mixing, packing, simhash
 from velora.llm.statistics import text_statistics
 from velora.llm.stored import stored
 
@@ -52,3 +52,10 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the group of near duplicates it belongs to."""
+    found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
+    text = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return found.select("doc_id", text, "component_id")
