@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velora.llm import classifier, forest, mixing, packing, simhash
+from velora.llm import classifier, forest, lines, mixing, packing, simhash
 from velora.llm.statistics import text_statistics
 from velora.llm.stored import stored
 
@@ -59,3 +59,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     text = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return found.select("doc_id", text, "component_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that resemble an earlier line of the corpus, and their numbers."""
+    return lines.remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -120,7 +120,7 @@ class Words:
         return self.doc[:n] == self.doc[size - 1 :] if n else np.zeros(0, dtype=bool)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of about ``most`` bytes of text, one row at least, to bound memory."""
     for batch in batches:
         sizes = batch.column(column).cast(pa.large_binary()).fill_null(b"")
