@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velora.llm.mixing import WORD
 from velora.llm.runs import run_starts, whole_runs
 from velora.llm.stored import small_side, stored
 from velora.llm.words import Hasher, Words, mix, slices
@@ -161,9 +162,11 @@ def verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     lines = docs.join(needed.select("doc_id").distinct(), "doc_id", "left_semi").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n", -1)).alias("line", "text")
     )
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
-    sets = stored(lines.join(needed, ["doc_id", "line"], "left_semi").select("doc_id", "line", words.alias("words")).dropDuplicates(["doc_id", "line"]), "needed-sets")
-    met = pairs.join(sets, ["doc_id", "line"]).join(sets.toDF("to_doc", "to_line", "to_words"), ["to_doc", "to_line"])
+    lines = stored(lines.join(needed, ["doc_id", "line"], "left_semi"), "needed-texts")
+    met = pairs.select("doc_id", "line", "to_doc", "to_line").join(lines, ["doc_id", "line"])
+    met = met.join(lines.toDF("to_doc", "to_line", "to_text"), ["to_doc", "to_line"])
+    words, to_words = (F.array_distinct(F.regexp_extract_all(c, F.lit(WORD), F.lit(0))) for c in ("text", "to_text"))
+    met = met.select("doc_id", "line", words.alias("words"), to_words.alias("to_words"))
     shared = F.size(F.array_intersect("words", "to_words"))
     either = F.size("words") + F.size("to_words") - shared
     return met.where(shared >= F.lit(least) * either - F.lit(1e-9)).select("doc_id", "line").distinct()
@@ -215,7 +218,7 @@ def remove_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     column named removed_lines is replaced. An empty table gives an empty result.
     """
     by_doc = repeated_lines(docs, least).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
-    by_doc = small_side(stored(by_doc, "removed-lines"))
+    by_doc = small_side(stored(by_doc, "removed-lines"), "removed_lines")
     docs = docs.drop("removed_lines")
     cut = docs.join(by_doc, "doc_id", "left").withColumn("text", F.pandas_udf(without_lines, "string")("text", "removed_lines"))
     return cut.select(*docs.columns, "removed_lines")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velora.llm import classifier, forest, lines, mixing, packing, simhash
+from velora.llm import classifier, forest, lines, mixing, packing, simhash, substrings
 from velora.llm.statistics import text_statistics
 from velora.llm.stored import stored
 
@@ -64,3 +64,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that resemble an earlier line of the corpus, and their numbers."""
     return lines.remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of an earlier one, and the checksum of the others."""
+    cut = substrings.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
