@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velora.llm import classifier, forest, lines, mixing, packing, simhash, substrings
+from velora.llm import classifier, forest, lines, mixing, packing, search, simhash, substrings
 from velora.llm.statistics import text_statistics
 from velora.llm.stored import stored
 
@@ -70,3 +70,8 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """How many words of each document lie in passages of an earlier one, and the checksum of the others."""
     cut = substrings.remove_repeated_passages(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, by integer inner product, of each vector whose id is divisible by 50."""
+    return search.top_matches(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
