@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velora.llm import classifier, forest, lines, mixing, packing, search, simhash, substrings
+from velora.llm import classifier, forest, lines, mixing, packing, pages, search, simhash, substrings
 from velora.llm.statistics import text_statistics
 from velora.llm.stored import stored
 
@@ -75,3 +75,8 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches, by integer inner product, of each vector whose id is divisible by 50."""
     return search.top_matches(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return pages.extract(_table(spark, data_dir, "pages"))
