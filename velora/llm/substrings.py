@@ -77,9 +77,9 @@ def shared_windows(docs: DataFrame, window: int, phrase: int) -> DataFrame:
     return _texts(docs, "shared").mapInArrow(run, "doc_id long, hash long, place int")
 
 
-def repeated_windows(docs: DataFrame, window: int, phrase: int) -> DataFrame:
-    """doc_id and places: the first words of the windows that a document with a smaller id holds too."""
-    marked = stored(phrases(docs, window, phrase), "phrases")
+def repeated_windows(docs: DataFrame, copies: DataFrame, window: int, phrase: int) -> DataFrame:
+    """doc_id and places: the first words of the windows that a document with a smaller id holds too. Without ``copies``."""
+    marked = stored(phrases(docs, window, phrase).join(copies, "doc_id", "left_anti"), "phrases")
     twice = marked.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("phrase")
     shared = marked.join(twice, "phrase", "left_semi").groupBy("doc_id").agg(F.collect_set("phrase").alias("shared"))
     shared = small_side(stored(shared, "shared-phrases"), "shared", 4_000_000)
@@ -103,10 +103,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, phrase: int = 20
     first = keys.groupBy("hash", "crc", "n").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = keys.join(first, ["hash", "crc", "n"]).where("doc_id > first").select("doc_id").distinct()
     copies = small_side(stored(copies, "copies"))
-    found = repeated_windows(docs.join(copies, "doc_id", "left_anti"), window, phrase)
+    found = repeated_windows(docs, copies, window, phrase)
     found = found.select("doc_id", "places", F.lit(False).alias("copy"))
     found = found.union(copies.select("doc_id", F.array().cast("array<int>"), F.lit(True)))
-    found = small_side(stored(found, "passages"), "places", 4_000_000)
+    found = stored(found, "passages")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
