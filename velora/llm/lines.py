@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velora.llm.mixing import WORD
 from velora.llm.runs import run_starts, whole_runs
 from velora.llm.stored import small_side, stored
 from velora.llm.words import Hasher, Words, mix, slices
@@ -55,7 +54,7 @@ def line_sets(t: Words, hasher: Hasher, counts: np.ndarray, least: float) -> dic
     """Each line with a word: text, line number, and its set of words as size, hash, parity bits and rarest words.
 
     A word's number starts with its count, so ascending numbers go from rare to common words. Each
-    word flips one of 64 bits; sets that differ in few words differ in no more of these bits.
+    word flips one of 128 bits; sets that differ in few words differ in no more of these bits.
     """
     hashes = hasher.word_hashes(t)
     new = np.diff(t.line(), prepend=-1) > 0
@@ -73,10 +72,12 @@ def line_sets(t: Words, hasher: Hasher, counts: np.ndarray, least: float) -> dic
     breaks, doc = np.flatnonzero(t.data == 10), t.doc[first]
     rarest = np.where(size >= least / (1 - least) - 1e-9, size - np.ceil(least * size - 1e-9).astype(np.int64) + 1, 0)
     place = np.arange(len(number)) - start[line]
+    flipped, upper = np.uint64(1) << (mixed >> np.uint64(58)), (mixed & np.uint64(1)).astype(bool)
     return {
         "doc": doc, "line": np.searchsorted(breaks, t.starts[first]) - np.searchsorted(breaks, t.text_starts[doc]),
         "size": size, "words": mix(np.add.reduceat(mixed, start) + size.astype(np.uint64)),
-        "parity": np.bitwise_xor.reduceat(np.uint64(1) << (mixed >> np.uint64(58)), start),
+        "parity": np.bitwise_xor.reduceat(np.where(upper, np.uint64(0), flipped), start),
+        "parity2": np.bitwise_xor.reduceat(np.where(upper, flipped, np.uint64(0)), start),
         "rarest": number[place < rarest[line]], "n_rarest": rarest,
     }
 
@@ -97,11 +98,12 @@ def line_table(docs: DataFrame, least: float) -> DataFrame:
             rarest = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(s["n_rarest"])]).astype(np.int32), s["rarest"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(s["doc"])), pa.array(s["line"], pa.int32()), pa.array(s["size"], pa.int32()),
-                 pa.array(s["words"].view(np.int64)), pa.array(s["parity"].view(np.int64)), rarest, pa.array(again)],
-                names=["doc_id", "line", "size", "words", "parity", "rarest", "again"],
+                 pa.array(s["words"].view(np.int64)), pa.array(s["parity"].view(np.int64)),
+                 pa.array(s["parity2"].view(np.int64)), rarest, pa.array(again)],
+                names=["doc_id", "line", "size", "words", "parity", "parity2", "rarest", "again"],
             )
 
-    shape = "doc_id long, line int, size int, words long, parity long, rarest array<long>, again boolean"
+    shape = "doc_id long, line int, size int, words long, parity long, parity2 long, rarest array<long>, again boolean"
     return _texts(docs).mapInArrow(run, shape)
 
 
@@ -109,19 +111,18 @@ def similar(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, least: fl
     """Which pairs of rows can reach the similarity, by their sizes, the words after the shared one and parity."""
     both = rows["size"][a] + rows["size"][b]
     shared = np.ceil(least / (1 + least) * both - 1e-9)
-    return (np.minimum(rows["left"][a], rows["left"][b]) >= shared) & (
-        np.bitwise_count((rows["parity"][a] ^ rows["parity"][b]).view(np.uint64)) <= both - 2 * shared
-    )
+    differ = sum(np.bitwise_count((rows[c][a] ^ rows[c][b]).view(np.uint64)) for c in ("parity", "parity2"))
+    return (np.minimum(rows["left"][a], rows["left"][b]) >= shared) & (differ <= both - 2 * shared)
 
 
 def earlier_lines(rows: dict[str, np.ndarray], least: float, most: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs (row, earlier row) with the same word that may be similar, and whether the row has more of them.
 
-    A row gives its ``most`` nearest earlier ones, or all if None.
+    A row that asks gives its ``most`` nearest earlier ones, or all if None.
     """
     start, at = run_starts(rows["word"]), np.arange(len(rows["word"]))
     pairs, given, more, step = [], np.zeros(len(at), dtype=np.int32), np.zeros(len(at), dtype=bool), 1
-    active = at[start < at]
+    active = at[(start < at) & rows["asks"]]
     while len(active):
         active = active[active - step >= start[active]]
         found = active[similar(rows, active, active - step, least)]
@@ -138,8 +139,9 @@ def earlier_lines(rows: dict[str, np.ndarray], least: float, most: int | None) -
     return a, b, more[a]
 
 
-def candidates(sets: DataFrame, least: float, most: int | None) -> DataFrame:
-    """Pairs of a line and an earlier one (to_doc, to_line) that share one of their rarest words and may be similar."""
+def candidates(sets: DataFrame, least: float, most: int | None, words: DataFrame | None = None) -> DataFrame:
+    """Pairs of a line that asks and an earlier one (to_doc, to_line) that share one of their rarest words and may be
+    similar. If ``words`` are given, only those bring lines together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_runs(batches, "word"):
@@ -149,8 +151,11 @@ def candidates(sets: DataFrame, least: float, most: int | None) -> DataFrame:
                 names=["doc_id", "line", "to_doc", "to_line", "more"],
             )
 
-    met = sets.select("doc_id", "line", "size", "parity", F.posexplode("rarest").alias("place", "word"))
-    met = met.select("word", "doc_id", "line", "size", "parity", (F.col("size") - F.col("place")).alias("left"))
+    met = sets.select("doc_id", "line", "size", "parity", "parity2", "asks", F.posexplode("rarest").alias("place", "word"))
+    if words is not None:
+        met = met.join(words, "word", "left_semi")
+    left = (F.col("size") - F.col("place")).alias("left")
+    met = met.select("word", "doc_id", "line", "size", "parity", "parity2", "asks", left)
     met = met.repartition("word").sortWithinPartitions("word", "doc_id", "line")
     return met.mapInArrow(run, "doc_id long, line int, to_doc long, to_line int, more boolean")
 
@@ -165,11 +170,12 @@ def verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     lines = stored(lines.join(needed, ["doc_id", "line"], "left_semi"), "needed-texts")
     met = pairs.select("doc_id", "line", "to_doc", "to_line").join(lines, ["doc_id", "line"])
     met = met.join(lines.toDF("to_doc", "to_line", "to_text"), ["to_doc", "to_line"])
-    words, to_words = (F.array_distinct(F.regexp_extract_all(c, F.lit(WORD), F.lit(0))) for c in ("text", "to_text"))
-    met = met.select("doc_id", "line", words.alias("words"), to_words.alias("to_words"))
-    shared = F.size(F.array_intersect("words", "to_words"))
-    either = F.size("words") + F.size("to_words") - shared
-    return met.where(shared >= F.lit(least) * either - F.lit(1e-9)).select("doc_id", "line").distinct()
+
+    def alike(text: pd.Series, other: pd.Series) -> pd.Series:
+        sets = ((set(a.encode().split()), set(b.encode().split())) for a, b in zip(text, other))
+        return pd.Series([len(a & b) >= least * len(a | b) - 1e-9 for a, b in sets], dtype=bool)
+
+    return met.where(F.pandas_udf(alike, "boolean")("text", "to_text")).select("doc_id", "line").distinct()
 
 
 def repeated_lines(docs: DataFrame, least: float = 0.8, most: int = 4) -> DataFrame:
@@ -185,16 +191,15 @@ def repeated_lines(docs: DataFrame, least: float = 0.8, most: int = 4) -> DataFr
     copies = alone.groupBy("words").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     alone = alone.join(small_side(stored(copies, "equal-lines")), "words", "left")
     own = alone.where("first is null or doc_id = first")
-    pairs = stored(candidates(own, least, most).distinct(), "line-pairs")
+    pairs = stored(candidates(own.withColumn("asks", F.lit(True)), least, most).distinct(), "line-pairs")
     near = stored(verified(docs, pairs, least), "near-lines")
     open_lines = stored(pairs.where("more").select("doc_id", "line").distinct().join(near, ["doc_id", "line"], "left_anti"), "open-lines")
     repeated = sets.where("again").select("doc_id", "line").union(alone.where("doc_id > first").select("doc_id", "line")).union(near)
     if open_lines.limit(1).count():
-        asked = own.join(open_lines, ["doc_id", "line"], "left_semi").select(F.explode("rarest").alias("word")).distinct()
-        asked = small_side(stored(asked, "open-words"))
-        met = own.withColumn("word", F.explode("rarest")).join(asked, "word", "left_semi").select("doc_id", "line").distinct()
-        again = own.join(small_side(stored(met, "open-sets")), ["doc_id", "line"], "left_semi")
-        rest = candidates(again, least, None).join(open_lines, ["doc_id", "line"], "left_semi").distinct()
+        asking = own.join(small_side(open_lines.withColumn("asks", F.lit(True))), ["doc_id", "line"], "left")
+        words = asking.where("asks").select(F.explode("rarest").alias("word")).distinct()
+        asking = asking.withColumn("asks", F.coalesce("asks", F.lit(False)))
+        rest = candidates(asking, least, None, small_side(stored(words, "open-words"))).distinct()
         repeated = repeated.union(verified(docs, stored(rest, "line-pairs"), least))
     return repeated.distinct()
 
