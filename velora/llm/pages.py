@@ -151,7 +151,8 @@ def main_texts(pages: list[str]) -> list[str]:
     """The main text of each page of one host: blocks joined by two line feeds.
 
     All pages are aligned with the most common shape. A text that nearly all of them have at one place is template;
-    the rest are content slots. Of these, asides are left out, and everything outside article and main elements if the page has any.
+    the rest are content slots, but for asides. If a page marks its article, all of that is content, as copies of an
+    article on one host would else count as template, and nothing outside it is.
     """
     found = [blocks(html) for html in pages]
     shapes = [shape([path for path, *_ in page]) for page in found]
@@ -164,7 +165,7 @@ def main_texts(pages: list[str]) -> list[str]:
         has_article = any(inside for _, _, inside, _ in page)
         out.append("\n\n".join(
             text for path, aside, inside, text in page
-            if not aside and (inside or not has_article) and counts[path, text] < least
+            if not aside and (inside if has_article else counts[path, text] < least)
         ))
     return out
 
