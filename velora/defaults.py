@@ -35,6 +35,8 @@ ALS_RANK = 10
 ALS_ITERATIONS = 10
 ALS_REG_PARAM = 0.1
 ALS_SEED = 42
+# Blocks of users and of films. The starting factors depend on them, so they are the same on every cluster.
+ALS_BLOCKS = 32
 
 # Weekdays reported by the station demand report (1 = Sunday .. 7 = Saturday).
 REPORT_WEEKDAYS = (("wednesday", 4), ("sunday", 1))
