@@ -93,3 +93,12 @@ def test_single_boards_equal_the_combined_leaderboards(spark, sf001):
     for fn in (films.most_rated, films.least_rated, films.best_rated, films.worst_rated):
         one = fn(fl, cur)
         assert one.exceptAll(all_boards.filter(f"board = '{fn.__name__}'").drop("board")).count() == 0
+
+
+def test_yearly_genre_means_run_over_ratings(spark):
+    fl = spark.createDataFrame([(1, "One", "Drama|Drama|Comedy"), (2, "Two", "Drama"), (3, "Three", None)], F_)
+    y2009, y2010 = 1_240_000_000, 1_270_000_000
+    ev = spark.createDataFrame([(1, 1, 1.0, y2009), (1, 1, 5.0, y2010), (2, 1, 2.0, y2010), (1, 2, 2.0, y2010), (3, 2, 4.0, y2009),
+                                (1, 3, 3.0, y2009), (1, 9, 3.0, y2009)], R)
+    got = {tuple(r) for r in films.genre_yearly_ratings(fl, films.current_ratings(ev)).collect()}
+    assert got == {("Drama", 2010, 2, 3, 3.0), ("Comedy", 2010, 1, 2, 3.5), ("Drama", 2009, 1, 1, 4.0)}

@@ -102,6 +102,19 @@ def yearly_means(ratings: DataFrame) -> DataFrame:
     )
 
 
+def genre_yearly_ratings(films: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre and calendar year (UTC) of the rating time: films rated, current ratings and their mean.
+
+    Ratings are summed per film and year before they meet the genres, so the join carries no single ratings.
+    """
+    sums = yearly_means(ratings).withColumn("total", F.col("mean_rating") * F.col("num_ratings"))
+    genres = film_genres(films).select("movie_id", "genre").distinct()
+    return genres.join(sums, "movie_id").groupBy("genre", "year").agg(
+        F.count(F.lit(1)).alias("films"), F.sum("num_ratings").alias("num_ratings"),
+        (F.sum("total") / F.sum("num_ratings")).alias("mean_rating"),
+    )
+
+
 BOARDS = (
     ("most_rated", "num_ratings", False),
     ("least_rated", "num_ratings", True),

@@ -114,9 +114,9 @@ def distance_stats(rides: DataFrame) -> DataFrame:
 
 
 def distance_stats_by_usertype(rides: DataFrame) -> DataFrame:
-    """The distance statistics per ``usertype`` (NULL is its own group), with the ride count."""
-    d = ride_distances(rides).filter(F.col("distance_m").isNotNull())
-    return d.groupBy("usertype").agg(F.count(F.lit(1)).alias("rides"), *_distance_aggs())
+    """The distance statistics per ``usertype`` (NULL is its own group), with the count of rides that
+    have a distance; a group without any keeps its row."""
+    return ride_distances(rides).groupBy("usertype").agg(F.count("distance_m").alias("rides"), *_distance_aggs())
 
 
 def distance_quantiles(rides: DataFrame, quantiles=DISTANCE_QUANTILES, accuracy: int = 10000) -> DataFrame:
@@ -277,6 +277,20 @@ def station_daily_net_flow(rides: DataFrame) -> DataFrame:
     )
 
 
+def station_hour_net_flow(rides: DataFrame) -> DataFrame:
+    """Per station and wall-clock hour of day: departures, arrivals, the dates with either, and the
+    mean net arrivals per such date. Positive where bikes pile up, negative where they run out."""
+    ends = ride_ends(unique_rides(rides, end_columns())).filter(F.col("station_id").isNotNull() & F.col("ts").isNotNull())
+    daily = ends.groupBy("station_id", F.hour("ts").alias("hour"), F.to_date("ts").alias("day")).agg(
+        F.count_if(F.col("direction") == START).alias("departures"), F.count_if(F.col("direction") == END).alias("arrivals")
+    )
+    return (
+        daily.groupBy("station_id", "hour")
+        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"), F.count(F.lit(1)).alias("days_active"))
+        .withColumn("mean_net", (F.col("arrivals") - F.col("departures")) / F.col("days_active"))
+    )
+
+
 def station_hourly_demand(rides: DataFrame) -> DataFrame:
     """Departures per start station and wall-clock hour, the number of dates with a departure in
     that hour, and departures per such date."""

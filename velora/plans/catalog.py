@@ -3,15 +3,12 @@
 Each function takes a session and the folder holding ``rides.parquet``, ``zone_features.parquet``,
 ``films.parquet``, ``film_ratings.parquet``, ``appliance_reviews.parquet``,
 ``appliance_meta.parquet`` and ``venues.parquet``, and returns a lazy DataFrame with the query's
-published columns. Distances, deviations and cosines are published rounded to 6 decimals (below a
-millimetre for distances in km), so figures are reproducible across engines and cluster sizes;
-rankings are decided on the unrounded values first.
+published columns, unrounded.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velora.operators import appliances, films, recommend, rides, venues, zoning
 from velora.operators.zones import zone_table
@@ -19,17 +16,11 @@ from velora.session import work_dir
 from velora.sources import tables
 from velora.sources.schemas import RIDE_COLUMNS
 
-DIGITS = 6
-
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def _r(c: str) -> F.Column:
-    return F.round(F.col(c), DIGITS).alias(c)
-
-
 def _current(spark, d):
     return films.current_ratings(_t(spark, d, "film_ratings"))
 
@@ -43,41 +34,46 @@ def _zones(spark, d):
 
 def venue_distances_to_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance in km from every venue to the default point."""
-    return venues.distances_to_point(_t(spark, data_dir, "venues")).select("place_id", "name", _r("distance_km"))
+    return venues.distances_to_point(_t(spark, data_dir, "venues")).select("place_id", "name", "distance_km")
 
 
 def nearest_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 venues nearest the default point."""
-    return venues.nearest(_t(spark, data_dir, "venues")).select("rank", "place_id", "name", _r("distance_km"))
+    return venues.nearest(_t(spark, data_dir, "venues")).select("rank", "place_id", "name", "distance_km")
 
 
 def venue_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance between every unordered pair of venues."""
-    return venues.pair_distances(_t(spark, data_dir, "venues")).select("id_a", "id_b", "name_a", "name_b", _r("distance_km"))
+    return venues.pair_distances(_t(spark, data_dir, "venues")).select("id_a", "id_b", "name_a", "name_b", "distance_km")
+
+
+def venue_cell_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Venues and mean seat count per grid cell, for coverage maps."""
+    return venues.cell_density(_t(spark, data_dir, "venues"))
 
 
 def closest_venue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 closest venue pairs."""
     return venues.closest_pairs(_t(spark, data_dir, "venues")).select(
-        "rank", "id_a", "id_b", "name_a", "name_b", _r("distance_km")
+        "rank", "id_a", "id_b", "name_a", "name_b", "distance_km"
     )
 
 
 def farthest_venue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 farthest venue pairs."""
     return venues.farthest_pairs(_t(spark, data_dir, "venues")).select(
-        "rank", "id_a", "id_b", "name_a", "name_b", _r("distance_km")
+        "rank", "id_a", "id_b", "name_a", "name_b", "distance_km"
     )
 
 
 def venues_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Venues within 1 km of the default point."""
-    return venues.within_radius(_t(spark, data_dir, "venues")).select("place_id", "name", _r("distance_km"))
+    return venues.within_radius(_t(spark, data_dir, "venues")).select("place_id", "name", "distance_km")
 
 
 def nearest_venue_per_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located venue's nearest other venue."""
-    return venues.nearest_neighbours(_t(spark, data_dir, "venues")).select("place_id", "neighbor_id", _r("distance_km"))
+    return venues.nearest_neighbours(_t(spark, data_dir, "venues")).select("place_id", "neighbor_id", "distance_km")
 
 
 # --- loaders working on the stored tables ----------------------------------------------------
@@ -114,14 +110,14 @@ def station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance in metres of every ride between two different stations."""
     return rides.ride_distances(_t(spark, data_dir, "rides")).select(
-        "ride_id", "start_station_id", "end_station_id", _r("distance_m")
+        "ride_id", "start_station_id", "end_station_id", "distance_m"
     )
 
 
 def ride_distance_stats_by_usertype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance statistics per user type."""
     return rides.distance_stats_by_usertype(_t(spark, data_dir, "rides")).select(
-        "usertype", "rides", _r("max_m"), _r("mean_m"), _r("stddev_m"), _r("median_m")
+        "usertype", "rides", "max_m", "mean_m", "stddev_m", "median_m"
     )
 
 
@@ -173,6 +169,11 @@ def station_daily_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def station_hour_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean net arrivals per station and hour of day, for rebalancing schedules."""
+    return rides.station_hour_net_flow(_t(spark, data_dir, "rides"))
+
+
 def station_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per station and hour of day."""
     return rides.station_hourly_demand(_t(spark, data_dir, "rides")).select(
@@ -232,7 +233,7 @@ def zone_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_round_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each start station's rides that return to it."""
-    return rides.round_trip_share(_t(spark, data_dir, "rides")).select("station_id", "rides", "round_trips", _r("share"))
+    return rides.round_trip_share(_t(spark, data_dir, "rides")).select("station_id", "rides", "round_trips", "share")
 
 
 # --- appliances -----------------------------------------------------------------------------
@@ -286,6 +287,11 @@ def genre_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return films.genre_mean_ratings(_t(spark, data_dir, "films"), _current(spark, data_dir))
 
 
+def genre_yearly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films rated, ratings and mean rating per genre and year."""
+    return films.genre_yearly_ratings(_t(spark, data_dir, "films"), _current(spark, data_dir))
+
+
 def film_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ratings per rating value."""
     return films.rating_histogram(_current(spark, data_dir))
@@ -299,14 +305,14 @@ def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_films_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films ranked by the one-element-vector cosine to film 589."""
     return films.similar_by_mean(_t(spark, data_dir, "films"), _current(spark, data_dir)).select(
-        "rank", "movie_id", "title", _r("similarity")
+        "rank", "movie_id", "title", "similarity"
     )
 
 
 def film_pair_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity of every film pair with a common rater."""
     return films.pair_similarities(_t(spark, data_dir, "films"), _current(spark, data_dir)).select(
-        "movie_a", "movie_b", "common_raters", _r("similarity")
+        "movie_a", "movie_b", "common_raters", "similarity"
     )
 
 
@@ -314,7 +320,7 @@ def similar_films_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 films most similar to film 589 (computed exactly, which meets the approximate
     query's requirements)."""
     return films.similar_films(_t(spark, data_dir, "films"), _current(spark, data_dir)).select(
-        "rank", "movie_id", _r("similarity")
+        "rank", "movie_id", "similarity"
     )
 
 
@@ -364,7 +370,7 @@ def als_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 films whose ALS factors are most cosine-similar to film 589's."""
     fm, _, _ = _fitted(spark, data_dir)
-    return recommend.similar_items(fm, _t(spark, data_dir, "films")).select("rank", "movie_id", "title", _r("similarity"))
+    return recommend.similar_items(fm, _t(spark, data_dir, "films")).select("rank", "movie_id", "title", "similarity")
 
 
 # --- streaming ----------------------------------------------------------------------------

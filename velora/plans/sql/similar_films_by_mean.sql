@@ -6,4 +6,4 @@ t AS (SELECT arg_min(rating, user_id) AS t FROM cur WHERE movie_id = 589 HAVING
 s AS (SELECT fs.movie_id, f.title, (fs.mean_rating * t.t) / (abs(fs.mean_rating) * abs(t.t)) AS similarity
       FROM fs JOIN films f ON f.movie_id = fs.movie_id CROSS JOIN t),
 r AS (SELECT *, row_number() OVER (ORDER BY similarity DESC NULLS LAST, movie_id) AS rank FROM s)
-SELECT CAST(rank AS INTEGER) AS rank, movie_id, title, round(similarity, 6) AS similarity FROM r WHERE rank <= 10
+SELECT CAST(rank AS INTEGER) AS rank, movie_id, title, similarity FROM r WHERE rank <= 10
