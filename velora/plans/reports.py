@@ -81,7 +81,7 @@ def run_zone_trip_report(spark: SparkSession, rides_csv: str, zones_geojson: str
         out_dir, "zone_trip_report",
     )
     write_table(zoning.choropleth_table(totals, features), f"{out_dir}/zone_choropleth")
-    return totals
+    return totals.orderBy(F.col("total").desc())  # files read back have no order
 
 
 def run_ride_distance_report(spark: SparkSession, rides_csv: str, out_dir: str) -> DataFrame:
