@@ -26,7 +26,7 @@ def test_search_equals_brute_force(spark):
 
 # A made-up page with menus, adverts, comments and an article.
 PAGE = """<html><head><title>t</title><style>p{}</style></head><body><nav><ul><li>menu</ul></nav><div class="ad">buy</div>
-<article><h1>Head &amp; tail</h1><p><b>first<br>line {n}<p>second &lt;b&gt; <i>x</i>y<div class="comments"><p>nice!</p></div><p>Share this</p>
+<article><h1>Head &amp; tail {n}</h1><p><b>first<br>line {n}<p>second {n} &lt;b&gt; <i>x</i>y<div class="comments"><p>nice!</p></div><p>Share this</p>
 </article><aside>more</aside><form>mail</form><script>var a="</p>";</script><footer>end</footer></body></html>"""
 
 
@@ -34,9 +34,9 @@ def test_page_texts(spark):
     rows = [(i, f"http://a.example/{i}", PAGE.replace("{n}", str(i))) for i in range(8)]
     rows += [(100, None, None), (101, "http://b.example", ""), (102, "http://b.example", "plain <b>text"), (103, "x", PAGE.replace("{n}", "z"))]
     found = {r.page_id: r for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert [found[i].text for i in range(8)] == [f"Head & tail\n\nfirst line {i}\n\nsecond <b> xy\n\nShare this" for i in range(8)]
+    assert [found[i].text for i in range(8)] == [f"Head & tail {i}\n\nfirst line {i}\n\nsecond {i} <b> xy" for i in range(8)]
     assert (found[100].text, found[101].text, found[102].text) == ("", "", "plain text")
-    assert found[103].text == "Head & tail\n\nfirst line z\n\nsecond <b> xy\n\nShare this" and found[103].n_chars == len(found[103].text)
+    assert found[103].text == "Head & tail z\n\nfirst line z\n\nsecond z <b> xy\n\nShare this" and found[103].n_chars == len(found[103].text)
 
 
 def test_text_on_all_pages_of_a_host_is_template():
@@ -45,6 +45,19 @@ def test_text_on_all_pages_of_a_host_is_template():
     assert pages.main_texts(made[:1]) == ["Our site\n\nstory 0"]
 
 
+def test_template_inside_articles():
+    def page(*texts):
+        return f"<body><article>{''.join(f'<p>{t}</p>' for t in texts)}</article></body>"
+
+    made = [page(f"story {i}", "Share this") for i in range(8)]
+    assert pages.main_texts(made) == [f"story {i}" for i in range(8)]
+    assert pages.main_texts(made[:1] * 8) == ["story 0\n\nShare this"] * 8
+    long = "a long story that many pages tell"
+    near = [page(f"{i}", long, "Share this") for i in range(50)]
+    assert pages.main_texts(near) == [f"{i}\n\n{long}\n\nShare this" for i in range(50)]
+    assert pages.main_texts(near + made)[:50] == [f"{i}\n\n{long}" for i in range(50)]
+
+
 def test_url_rules_and_model(spark):
     rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block"}
     given = ["https://A.Example.ORG/es/1?x", "http://example.org/en/2", "http://example.org/en/17#a", "http://notexample.org", None, "no scheme/es/",

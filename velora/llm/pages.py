@@ -18,6 +18,8 @@ from velora.llm.urls import host
 GROUP = 200
 #: A text is part of the template if so large a share of at least so many aligned pages has it in the same place.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 5
+#: Articles that differ from the template in a smaller share of their characters are near copies of one article.
+OWN_SHARE = 0.2
 
 # Elements that start a block of text of their own, and those that never have content.
 BLOCKS = set(
@@ -147,27 +149,41 @@ def matched(a: tuple, b: tuple, above: str = "") -> list[str]:
     return best[-1][-1]
 
 
-def main_texts(pages: list[str]) -> list[str]:
-    """The main text of each page of one host: blocks joined by two line feeds.
+def template(pages: list[tuple[tuple[str, str], ...]], own: float = 0.0) -> set[tuple[str, str]]:
+    """The texts, with their paths, that nearly all pages have at one place of the most common shape.
 
-    All pages are aligned with the most common shape. A text that nearly all of them have at one place is template;
-    the rest are content slots, but for asides. If a page marks its article, all of that is content, as copies of an
-    article on one host would else count as template, and nothing outside it is.
+    Equal pages count once. So do all pages that would keep less than a share ``own`` of their characters: these are
+    near copies of one text, which must not take it for template.
     """
-    found = [blocks(html) for html in pages]
-    shapes = [shape([path for path, *_ in page]) for page in found]
+    pages = sorted(set(pages))
+    shapes = [shape([path for path, _ in page]) for page in pages]
     common = Counter(shapes).most_common(1)[0][0]
     slots = {s: set(matched(s, common)) for s in set(shapes)}
-    counts = Counter(key for page, s in zip(found, shapes) for key in {(p, t) for p, _, _, t in page if p in slots[s]})
-    least = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(pages))
-    out = []
-    for page in found:
-        has_article = any(inside for _, _, inside, _ in page)
-        out.append("\n\n".join(
-            text for path, aside, inside, text in page
-            if not aside and (inside if has_article else counts[path, text] < least)
-        ))
-    return out
+    aligned = [{x for x in page if x[0] in slots[s]} for page, s in zip(pages, shapes)]
+
+    def frequent(rows: list[set[tuple[str, str]]]) -> set[tuple[str, str]]:
+        counts = Counter(x for row in rows for x in row)
+        return {x for x, n in counts.items() if n >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(rows))}
+
+    found = frequent(aligned)
+    alike = [sum(len(x[1]) for x in page if x not in found) < own * sum(len(x[1]) for x in page) for page in pages]
+    if any(alike):
+        found = frequent([row for i, row in enumerate(aligned) if not alike[i] or i == alike.index(True)])
+    return found
+
+
+def main_texts(pages: list[str]) -> list[str]:
+    """The main text of each page of one host: blocks joined by two line feeds.
+
+    If a page marks its article, nothing outside it is content. What nearly all different articles of the host have
+    at one place is template, and so is what nearly all pages have where no article is marked; the rest is content, but for asides.
+    """
+    found = [[x for x in blocks(html) if not x[1]] for html in pages]
+    articles = [tuple((path, text) for path, _, inside, text in page if inside) for page in found]
+    wholes = [tuple((path, text) for path, _, _, text in page) for page in found]
+    marked = template([a for a in articles if a], OWN_SHARE) if any(articles) else set()
+    unmarked = template([w for w in wholes if w]) if any(w and not a for a, w in zip(articles, wholes)) else set()
+    return ["\n\n".join(x[1] for x in a or w if x not in (marked if a else unmarked)) for a, w in zip(articles, wholes)]
 
 
 def extract(pages: DataFrame) -> DataFrame:
