@@ -1,7 +1,7 @@
 """Vector search, page texts and URL rules on small made-up rows."""
 
 import numpy as np
-
+import pytest
 from pyspark.sql import functions as F
 
 from velora.llm import pages, search, urls
@@ -58,6 +58,24 @@ def test_template_inside_articles():
     assert pages.main_texts(near + made)[:50] == [f"{i}\n\n{long}" for i in range(50)]
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'>{}<div class='sidebar'>more</div></div>",
+    "<div class='layout no-sidebar'>{}</div>",
+    "<div class='sidebar-left'><div class='menu'>more</div>{}</div>",
+    "<form><div class='header'>site</div>{}<footer>end</footer></form>",
+    "<main><div class='with-widget social'>{}</div></main>",
+    "{}<div class='related'><article>more</article></div><aside><article>more</article></aside>",
+])
+def test_marks_around_an_article_do_not_drop_it(page):
+    article = "<article><div class='post-header'><h1>Head</h1></div><div class='banner'><h1>Top</h1>buy</div><p>a story<div class='comments'>nice!</div></article>"
+    assert pages.main_texts([page.format(article)]) == ["Head\n\nTop\n\na story"]
+
+
+def test_form_around_a_page_without_an_article():
+    page = "<form><div class='menu'>more</div><div>a long story</div><button>send</button></form>"
+    assert pages.main_texts([page, f"{page}<p>{'story ' * 9}</p>"]) == ["a long story", " ".join(["story"] * 9)]
+
+
 def test_url_rules_and_model(spark):
     rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block"}
     given = ["https://A.Example.ORG/es/1?x", "http://example.org/en/2", "http://example.org/en/17#a", "http://notexample.org", None, "no scheme/es/",

@@ -36,6 +36,8 @@ ASIDE_WORDS = set(
     "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices overlay pagination popup "
     "promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only say in an article where its own heading is, and those that turn the next word into a remark on the layout.
+HEADING_WORDS, LAYOUT_WORDS = {"header", "masthead"}, {"has", "no", "with", "without"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 
 TAG = re.compile(
@@ -46,18 +48,27 @@ NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\
 
 
 @lru_cache(maxsize=4096)
-def _names(attributes: str) -> tuple[str, bool]:
-    """A label of the first class, id or role, and whether any of their words marks an aside."""
-    found = [next(v for v in m[1:] if v is not None or m) or "" for m in (x.group(0, 2, 3, 4) for x in NAMES.finditer(attributes)) if any(m[1:])]
+def _names(attributes: str) -> tuple[str, frozenset[str]]:
+    """A label of the first class, id or role, and those of their words that mark an aside."""
+    found = [v for x in NAMES.finditer(attributes) if (v := x[2] or x[3] or x[4])]
     words = re.findall(r"[a-z]+", " ".join(re.sub(r"([a-z])([A-Z])", r"\1 \2", v) for v in found).lower())
-    return (f".{found[0]}" if found else ""), not ASIDE_WORDS.isdisjoint(words)
+    marks = frozenset(w for before, w in zip(["", *words], words) if w in ASIDE_WORDS and before not in LAYOUT_WORDS)
+    return (f".{found[0]}" if found else ""), marks
 
 
-def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
-    """The blocks of text in page order: the labels of the elements around it, whether these mark an aside, whether
-    they include an article or main element, and the text with white space turned into single spaces."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    out: list[tuple[str, bool, bool, str]] = []
+def blocks(html: str) -> list[tuple[str, bool, str]]:
+    """The blocks of text outside asides in page order: the labels of the elements around it, whether these include
+    an article or main element, and the text with white space turned into single spaces.
+
+    Elements that mark an aside do not count as one if they lie around the article with the most text or, on pages
+    without article and main elements, if they are a form with over half of the text.
+    """
+    # Marks are numbers of elements that may be asides, and kinds has the reason for each. Articles are numbers too, and
+    # around has the marks outside each; number 0 is the page outside all articles.
+    kinds: list[str] = []
+    around: list[tuple[int, ...]] = [()]
+    stack: list[tuple[str, str, tuple[int, ...], int]] = [("", "", (), 0)]
+    out: list[tuple[str, tuple[int, ...], int, str]] = []
     parts: list[str] = []
 
     def flush() -> None:
@@ -72,15 +83,14 @@ def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
         if not m:
             parts.append(html[at:])
             break
-        if not (top := stack[-1])[2]:
-            parts.append(html[at : m.start()])
+        parts.append(html[at : m.start()])
         at = m.end()
         tag = (m[2] or m[5] or "").lower()
         if not tag:
             continue
         if m[1] or m[4]:
             if any(tag == s[0] for s in stack):
-                if tag in BLOCKS or top[0] == tag:
+                if tag in BLOCKS or stack[-1][0] == tag:
                     flush()
                 while stack.pop()[0] != tag:
                     pass
@@ -97,7 +107,7 @@ def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
             else:
                 parts.append(" " if tag == "br" else "")
             continue
-        name, marked = _names(m[3] or m[6] or "")
+        name, words = _names(m[3] or m[6] or "")
         if tag in BLOCKS:
             flush()
             shut = CLOSES.get(tag, set()) | {"p"}
@@ -107,18 +117,37 @@ def blocks(html: str) -> list[tuple[str, bool, bool, str]]:
                     break
                 if stack[i][0] in BLOCKS:
                     break
-        elif tag not in ASIDE and not marked:
+        elif tag not in ASIDE and not words:
             if tag in ("td", "th"):
                 parts.append(" ")
             continue
-        _, path, aside, article = stack[-1]
-        inside = article or tag in ("article", "main")
-        aside = aside or tag in ASIDE or (marked and tag not in ("html", "body", "article", "main")) or (tag == "header" and not article)
-        if aside and not stack[-1][2]:
+        _, path, marks, article = stack[-1]
+        if tag == "main" or (tag == "article" and all(s[0] != "article" for s in stack)):
+            article = len(around)
+            around.append(marks)
+        elif tag == "h1" and article:  # words do not decide on the heading of an article
+            marks = tuple(i for i in marks if kinds[i] != "words" or i in around[article])
+        elif tag in ASIDE or (tag == "header" and not article):
+            marks = (*marks, len(kinds))
+            kinds.append(tag)
+        elif tag not in ("html", "body", "article") and words - (HEADING_WORDS if article else set()):
+            marks = (*marks, len(kinds))
+            kinds.append("words")
+        if len(marks) > len(stack[-1][2]):
             flush()
-        stack.append((tag, f"{path}/{tag}{name}", aside, inside))
+        stack.append((tag, f"{path}/{tag}{name}", marks, article))
     flush()
-    return out
+    if len(around) > 1:
+        sizes = Counter()
+        for _, marks, article, text in out:
+            sizes[article] += len(text) if article and marks == around[article] else 0
+        wrappers = set(around[max(sizes, key=sizes.__getitem__, default=0)])
+    else:
+        held = Counter()
+        for _, marks, _, text in out:
+            held.update(dict.fromkeys(marks, len(text)))
+        wrappers = {i for i, n in held.items() if kinds[i] == "form" and 2 * n > sum(len(x[3]) for x in out)}
+    return [(path, article > 0, text) for path, marks, article, text in out if wrappers.issuperset(marks)]
 
 
 def shape(paths: list[str]) -> tuple:
@@ -178,9 +207,9 @@ def main_texts(pages: list[str]) -> list[str]:
     If a page marks its article, nothing outside it is content. What nearly all different articles of the host have
     at one place is template, and so is what nearly all pages have where no article is marked; the rest is content, but for asides.
     """
-    found = [[x for x in blocks(html) if not x[1]] for html in pages]
-    articles = [tuple((path, text) for path, _, inside, text in page if inside) for page in found]
-    wholes = [tuple((path, text) for path, _, _, text in page) for page in found]
+    found = [blocks(html) for html in pages]
+    articles = [tuple((path, text) for path, inside, text in page if inside) for page in found]
+    wholes = [tuple((path, text) for path, _, text in page) for page in found]
     marked = template([a for a in articles if a], OWN_SHARE) if any(articles) else set()
     unmarked = template([w for w in wholes if w]) if any(w and not a for a, w in zip(articles, wholes)) else set()
     return ["\n\n".join(x[1] for x in a or w if x not in (marked if a else unmarked)) for a, w in zip(articles, wholes)]
