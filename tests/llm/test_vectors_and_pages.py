@@ -76,6 +76,12 @@ def test_form_around_a_page_without_an_article():
     assert pages.main_texts([page, f"{page}<p>{'story ' * 9}</p>"]) == ["a long story", " ".join(["story"] * 9)]
 
 
+def test_only_what_an_element_holds_is_skipped():
+    page = """<article><p>one<svg class="a>b" /><p>two<math/><p>three<svg><title/><svg><text>x</text></svg><text>y</text></svg><p>four
+    <object data="a"><p>five<select><option>z</select><!-- </object> --><p>six<noscript>w</noscript><script>"<svg>"</script><p>seven<style>p{}</article>"""
+    assert pages.main_texts([page]) == ["one\n\ntwo\n\nthree\n\nfour\n\nfive\n\nsix\n\nseven"]
+
+
 def test_url_rules_and_model(spark):
     rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block"}
     given = ["https://A.Example.ORG/es/1?x", "http://example.org/en/2", "http://example.org/en/17#a", "http://notexample.org", None, "no scheme/es/",

@@ -27,8 +27,9 @@ BLOCKS = set(
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is no running text.
-RAW = set("script style title textarea noscript template iframe svg math select object".split())
+# Elements whose content is no running text: those that end at the next end tag or with the page, and those with elements inside.
+RAW = set("script style title textarea iframe".split())
+SKIPPED = set("noscript template svg math select object".split())
 # Elements, and words in class, id or role, that mark what is not the article.
 ASIDE = set("nav aside footer form menu dialog button".split())
 ASIDE_WORDS = set(
@@ -44,6 +45,10 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)""",
     re.DOTALL,
 )
+SKIPPED_TAG = re.compile(
+    rf"""<!--.*?(?:-->|\Z)|<script\b[^>]*+(?<!/)>.*?(?:</script|\Z)|<(/?)({"|".join(sorted(SKIPPED))})(?=[\s/>])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""",
+    re.DOTALL | re.IGNORECASE,
+)
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
@@ -56,6 +61,22 @@ def _names(attributes: str) -> tuple[str, frozenset[str]]:
     return (f".{found[0]}" if found else ""), marks
 
 
+def skipped(html: str) -> dict[int, int]:
+    """Where each element of SKIPPED starts and ends. Those without an end tag of their own are left out, as are empty ones."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in SKIPPED}
+    for m in SKIPPED_TAG.finditer(html):
+        if not m[2]:
+            continue
+        tag = m[2].lower()
+        if not m[1]:
+            if tag not in ("svg", "math") or not m[3].endswith("/"):
+                opened[tag].append(m.start())
+        elif opened[tag]:
+            ends[opened[tag].pop()] = m.end()
+    return ends
+
+
 def blocks(html: str) -> list[tuple[str, bool, str]]:
     """The blocks of text outside asides in page order: the labels of the elements around it, whether these include
     an article or main element, and the text with white space turned into single spaces.
@@ -77,7 +98,7 @@ def blocks(html: str) -> list[tuple[str, bool, str]]:
         if text:
             out.append((*stack[-1][1:], text))
 
-    at, end = 0, len(html)
+    at, end, ends = 0, len(html), None
     while at < end:
         m = TAG.search(html, at)
         if not m:
@@ -101,6 +122,10 @@ def blocks(html: str) -> list[tuple[str, bool, str]]:
             close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else end
             continue
+        if tag in SKIPPED:
+            ends = skipped(html) if ends is None else ends
+            at = ends.get(m.start(), at)
+            continue
         if tag in VOID:
             if tag == "hr":
                 flush()
