@@ -85,6 +85,12 @@ def test_removed_lines_leave_the_others(spark):
     assert {k: r.text for k, r in by_id(lines.remove_repeated_lines(df)).items()} == {1: "a b\nc\n", 2: "new", 3: None}
 
 
+def test_repeated_rows_keep_their_lines(spark):
+    rows = [(1, "one two three four five\nsix"), (2, "seven eight nine ten eleven\none two three four five")]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows * 3, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, rows[0][1])] * 3 + [(2, "seven eight nine ten eleven")] * 3
+
+
 def test_near_duplicate_groups_equal_brute_force(docs, empty):
     found = by_id(simhash.near_duplicates(docs, distance=3))
     group = {i: i for i in found}

@@ -145,6 +145,9 @@ def candidates(sets: DataFrame, least: float, most: int | None, words: DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_runs(batches, "word"):
+            new = np.ones(len(rows["word"]), dtype=bool)  # a repeated row would make a line meet itself
+            new[1:] = np.any([rows[c][1:] != rows[c][:-1] for c in ("word", "doc_id", "line")], axis=0)
+            rows = {c: v[new] for c, v in rows.items()}
             a, b, more = earlier_lines(rows, least, most)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in (rows["doc_id"][a], rows["line"][a], rows["doc_id"][b], rows["line"][b], more)],
@@ -168,6 +171,8 @@ def verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n", -1)).alias("line", "text")
     )
     lines = stored(lines.join(needed, ["doc_id", "line"], "left_semi"), "needed-texts")
+    if lines.count() > needed.count():  # repeated rows would multiply the pairs
+        lines = stored(lines.dropDuplicates(["doc_id", "line"]), "needed-texts")
     met = pairs.select("doc_id", "line", "to_doc", "to_line").join(lines, ["doc_id", "line"])
     met = met.join(lines.toDF("to_doc", "to_line", "to_text"), ["to_doc", "to_line"])
 
