@@ -1,9 +1,8 @@
 """Remove long passages that a document with a smaller id holds too.
 
-Documents are factored against the texts of all others, in the manner of relative Lempel-Ziv parsing: a factor
-is a stretch of words that goes on as long as each further word still ends a window found in the
-reference. The reference is an index of hashed windows, in blocks that Spark deals out by hash. Only
-windows around phrases that two documents share are indexed, and both ends of a factor are exact to the word.
+Texts are cut into all their windows of so many words, and windows are grouped by hash. Only windows around a phrase
+that two documents share are hashed and dealt out. A word goes if any repeated window holds it, so
+both ends of a removed passage are exact to the word.
 """
 
 from __future__ import annotations
