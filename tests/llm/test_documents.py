@@ -66,8 +66,9 @@ def test_passages_equal_brute_force(docs, empty):
     assert substrings.remove_repeated_passages(empty).count() == 0
 
 
-@pytest.mark.parametrize("most", [1, 4])
-def test_repeated_lines_equal_brute_force(docs, empty, most):
+@pytest.mark.parametrize(("most", "large"), [(1, lines.LARGE), (4, lines.LARGE), (1, 3)])
+def test_repeated_lines_equal_brute_force(docs, empty, most, large, monkeypatch):
+    monkeypatch.setattr(lines, "LARGE", large)
     seen, expected = [], set()
     for r in sorted(docs.collect(), key=lambda r: r.doc_id):
         for i, line in enumerate((r.text or "").split("\n")):
@@ -85,6 +86,14 @@ def test_removed_lines_leave_the_others(spark):
     assert {k: r.text for k, r in by_id(lines.remove_repeated_lines(df)).items()} == {1: "a b\nc\n", 2: "new", 3: None}
 
 
+def test_lines_of_a_large_word_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LARGE", 10)
+    word = 50 << 40
+    met = spark.range(50).select(F.lit(word).alias("word"), F.col("id").alias("doc_id"), F.lit(0).alias("line"))
+    groups = [{r.doc_id for r in rows} for rows in (g.rows for g in lines.split_large(met).groupBy("word").agg(F.collect_list(F.struct("doc_id")).alias("rows")).collect())]
+    assert max(map(len, groups)) < 50 and all(any({a, b} <= g for g in groups) for a, b in combinations(range(50), 2))
+
+
 def test_repeated_rows_keep_their_lines(spark):
     rows = [(1, "one two three four five\nsix"), (2, "seven eight nine ten eleven\none two three four five")]
     found = lines.remove_repeated_lines(spark.createDataFrame(rows * 3, "doc_id long, text string")).collect()

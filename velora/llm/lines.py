@@ -22,6 +22,10 @@ from velora.llm.words import Hasher, Words, mix, slices
 CELLS = 1 << 20
 #: Cells go from the executors to the driver in so many rows.
 CHUNKS = 64
+#: Lines that share a word are compared in parts if they are more, each pair of parts in a task of its own.
+LARGE = 20_000
+#: Pairs are passed on when about so many are found.
+PAIRS = 1 << 22
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -115,13 +119,13 @@ def similar(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, least: fl
     return (np.minimum(rows["left"][a], rows["left"][b]) >= shared) & (differ <= both - 2 * shared)
 
 
-def earlier_lines(rows: dict[str, np.ndarray], least: float, most: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def earlier_lines(rows: dict[str, np.ndarray], least: float, most: int | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs (row, earlier row) with the same word that may be similar, and whether the row has more of them.
 
     A row that asks gives its ``most`` nearest earlier ones, or all if None.
     """
     start, at = run_starts(rows["word"]), np.arange(len(rows["word"]))
-    pairs, given, more, step = [], np.zeros(len(at), dtype=np.int32), np.zeros(len(at), dtype=bool), 1
+    pairs, given, more, step, held = [], np.zeros(len(at), dtype=np.int32), np.zeros(len(at), dtype=bool), 1, 0
     active = at[(start < at) & rows["asks"]]
     while len(active):
         active = active[active - step >= start[active]]
@@ -133,10 +137,32 @@ def earlier_lines(rows: dict[str, np.ndarray], least: float, most: int | None) -
             given[found] += 1
             if full.any():
                 active = active[~more[active]]
-        pairs.append((found, found - step))
+        if len(found):
+            pairs.append((found, found - step))
+            held += len(found)
+        if pairs and (not len(active) or (most is None and held >= PAIRS)):
+            a, b = (np.concatenate(x) for x in zip(*pairs))
+            yield a, b, more[a]
+            pairs, held = [], 0
         step += 1
-    a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (at[:0], at[:0])
-    return a, b, more[a]
+
+
+def split_large(met: DataFrame) -> DataFrame:
+    """Deals the lines of words with over LARGE of them to several groups, so that any two lines still meet in one.
+
+    A word's number starts with a count that is never less than the number of its lines, so only frequent ones are counted.
+    """
+    frequent = met.where(F.shiftright("word", 40) > LARGE).groupBy("word").count().where(F.col("count") > LARGE)
+    parts = stored(frequent.select("word", F.ceil(F.col("count") / LARGE).alias("parts")), "large-words")
+    if not parts.limit(1).count():
+        return met
+    met = met.join(small_side(parts), "word", "left")
+    own = F.pmod(F.xxhash64("doc_id", "line"), F.col("parts"))
+    groups = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.xxhash64("word", F.least(own, other), F.greatest(own, other))
+    )
+    columns = [c for c in met.columns if c not in ("word", "parts")]
+    return met.select(F.explode(F.when(F.col("parts").isNull(), F.array("word")).otherwise(groups)).alias("word"), *columns)
 
 
 def candidates(sets: DataFrame, least: float, most: int | None, words: DataFrame | None = None) -> DataFrame:
@@ -148,18 +174,18 @@ def candidates(sets: DataFrame, least: float, most: int | None, words: DataFrame
             new = np.ones(len(rows["word"]), dtype=bool)  # a repeated row would make a line meet itself
             new[1:] = np.any([rows[c][1:] != rows[c][:-1] for c in ("word", "doc_id", "line")], axis=0)
             rows = {c: v[new] for c, v in rows.items()}
-            a, b, more = earlier_lines(rows, least, most)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (rows["doc_id"][a], rows["line"][a], rows["doc_id"][b], rows["line"][b], more)],
-                names=["doc_id", "line", "to_doc", "to_line", "more"],
-            )
+            for a, b, more in earlier_lines(rows, least, most):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (rows["doc_id"][a], rows["line"][a], rows["doc_id"][b], rows["line"][b], more)],
+                    names=["doc_id", "line", "to_doc", "to_line", "more"],
+                )
 
     met = sets.select("doc_id", "line", "size", "parity", "parity2", "asks", F.posexplode("rarest").alias("place", "word"))
     if words is not None:
         met = met.join(words, "word", "left_semi")
     left = (F.col("size") - F.col("place")).alias("left")
     met = met.select("word", "doc_id", "line", "size", "parity", "parity2", "asks", left)
-    met = met.repartition("word").sortWithinPartitions("word", "doc_id", "line")
+    met = split_large(met).repartition("word").sortWithinPartitions("word", "doc_id", "line")
     return met.mapInArrow(run, "doc_id long, line int, to_doc long, to_line int, more boolean")
 
 
