@@ -11,16 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velora.llm import classifier, forest, lines, mixing, packing, pages, search, simhash, substrings
+from velora.llm import classifier, forest, lines, mixing, negatives, packing, pages, ranking, search, simhash, substrings
 from velora.llm.statistics import text_statistics
 from velora.llm.stored import stored
+from velora.llm.tokens import count_tokens
 
 TOKENIZER = "word_bpe_49k.json"
+COUNTED_TOKENIZER = "byte_bpe_50k.json"
 
 
-def tokenizer_json() -> str:
+def tokenizer_json(name: str = TOKENIZER) -> str:
     """The tokenizer file of the folder that the environment variable TOKENIZER_DIR names."""
-    return packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +82,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     return pages.extract(_table(spark, data_dir, "pages"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it has over 1024 tokens."""
+    return count_tokens(_table(spark, data_dir, "documents"), tokenizer_json(COUNTED_TOKENIZER))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of another label that score nearly as high as the best matches of each vector whose id is divisible by 100.
+
+    Every seventh row first gets the next label, as if it were mislabelled.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(_table(spark, data_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return ranking.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
