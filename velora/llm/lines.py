@@ -202,11 +202,13 @@ def verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     met = pairs.select("doc_id", "line", "to_doc", "to_line").join(lines, ["doc_id", "line"])
     met = met.join(lines.toDF("to_doc", "to_line", "to_text"), ["to_doc", "to_line"])
 
-    def alike(text: pd.Series, other: pd.Series) -> pd.Series:
-        sets = ((set(a.encode().split()), set(b.encode().split())) for a, b in zip(text, other))
-        return pd.Series([len(a & b) >= least * len(a | b) - 1e-9 for a, b in sets], dtype=bool)
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = ((set(a.encode().split()), set(b.encode().split())) for a, b in zip(*(batch.column(c).to_pylist() for c in ("text", "to_text"))))
+            near = [len(a & b) >= least * len(a | b) - 1e-9 for a, b in sets]
+            yield batch.select(["doc_id", "line"]).filter(pa.array(near, pa.bool_()))
 
-    return met.where(F.pandas_udf(alike, "boolean")("text", "to_text")).select("doc_id", "line").distinct()
+    return met.select("doc_id", "line", "text", "to_text").mapInArrow(alike, "doc_id long, line int").distinct()
 
 
 def repeated_lines(docs: DataFrame, least: float = 0.8, most: int = 4) -> DataFrame:
@@ -235,16 +237,19 @@ def repeated_lines(docs: DataFrame, least: float = 0.8, most: int = 4) -> DataFr
     return repeated.distinct()
 
 
-def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
-    """Each text without the lines of these numbers."""
+def without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's text without the lines whose numbers are in removed_lines."""
 
-    def cut(whole: str | None, gone) -> str | None:
+    def cut(whole: str | None, gone: list[int] | None) -> str | None:
         if whole is None or gone is None:
             return whole
-        gone = set(gone.tolist())
-        return "\n".join(line for i, line in enumerate(whole.split("\n")) if i not in gone)
+        numbers = set(gone)
+        return "\n".join(line for i, line in enumerate(whole.split("\n")) if i not in numbers)
 
-    return pd.Series([cut(a, b) for a, b in zip(text, lines)], dtype=object)
+    for batch in slices(batches, "text"):
+        at = batch.schema.get_field_index("text")
+        texts = map(cut, batch.column("text").to_pylist(), batch.column("removed_lines").to_pylist())
+        yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
 
 def remove_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -256,5 +261,5 @@ def remove_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     by_doc = repeated_lines(docs, least).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
     by_doc = small_side(stored(by_doc, "removed-lines"), "removed_lines")
     docs = docs.drop("removed_lines")
-    cut = docs.join(by_doc, "doc_id", "left").withColumn("text", F.pandas_udf(without_lines, "string")("text", "removed_lines"))
-    return cut.select(*docs.columns, "removed_lines")
+    cut = docs.join(by_doc, "doc_id", "left").select(*docs.columns, "removed_lines")
+    return cut.mapInArrow(without_lines, cut.schema)

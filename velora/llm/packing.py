@@ -27,7 +27,7 @@ class WordIds(dict):
     emptied when it holds ``most`` words.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, most: int = 1 << 19):
         from tokenizers import Tokenizer
 
         super().__init__()
