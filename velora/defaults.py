@@ -35,8 +35,11 @@ ALS_RANK = 10
 ALS_ITERATIONS = 10
 ALS_REG_PARAM = 0.1
 ALS_SEED = 42
-# Blocks of users and of films. The starting factors depend on them, so they are the same on every cluster.
-ALS_BLOCKS = 32
+# Ratings per block of users or films, above a least number of blocks.
+ALS_BLOCK_RATINGS = 1_000_000
+# Settings that model selection compares.
+ALS_RANKS = (10, 20)
+ALS_REG_PARAMS = (0.05, 0.1, 0.2)
 
 # Weekdays reported by the station demand report (1 = Sunday .. 7 = Saturday).
 REPORT_WEEKDAYS = (("wednesday", 4), ("sunday", 1))

@@ -3,7 +3,7 @@
 from velora.functions.geo import EARTH_RADIUS_KM, haversine_km, haversine_h, unit_vector
 from velora.functions.time import daypart, DAYPARTS
 from velora.functions.text import genre_tokens
-from velora.functions.split import split_bucket, is_training
+from velora.functions.split import split_bucket, split_hash, is_training
 from velora.functions.polygon import strictly_inside
 
 __all__ = [
@@ -15,6 +15,7 @@ __all__ = [
     "DAYPARTS",
     "genre_tokens",
     "split_bucket",
+    "split_hash",
     "is_training",
     "strictly_inside",
 ]

@@ -6,10 +6,11 @@ before the join to metadata, so the join sees one row per product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velora.defaults import LOW_RATING_BELOW, MIN_REVIEWS_EXCLUSIVE, TOP_K
+from velora.operators.distribution import medians, value_counts
 from velora.operators.pairs import rank_rows
 
 
@@ -64,3 +65,32 @@ def lowest_rated_pairs(reviews: DataFrame, meta: DataFrame, below: float = LOW_R
     )
     ranked = rank_rows(pairs, [F.col("rating").asc(), F.col("title").asc_nulls_last()], k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "rating", "title")
+
+
+_AMOUNT = r"\$((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d+)?)"
+
+
+def price(text: str) -> Column:
+    """The price in dollars that a text like ``$1,249.00`` states, or the midpoint of a range like
+    ``$5.00 - $19.99``; NULL for any other text."""
+    pattern = rf"^{_AMOUNT}(?:\s*-\s*{_AMOUNT})?$"
+
+    def amount(group: int) -> Column:
+        found = F.regexp_replace(F.regexp_extract(text, pattern, group), ",", "")
+        return F.when(found != "", found).cast("double")
+
+    return F.when(amount(2).isNull(), amount(1)).otherwise((amount(1) + amount(2)) / 2)
+
+
+def brand_report(meta: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per brand as stored (NULL is its own row): products, those with a price, their exact median price,
+    the reviews of its products and the mean over these."""
+    priced = products(meta.select("asin", "brand", "price")).withColumn("price", price("price"))
+    rated = counted_reviews(reviews).groupBy(F.col("item").alias("asin")).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    brands = priced.join(rated, "asin", "left").groupBy("brand").agg(
+        F.count(F.lit(1)).alias("products"), F.count("price").alias("priced_products"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("reviews"), (F.sum("stars") / F.sum("n")).alias("mean_rating"),
+    )
+    typical = medians(value_counts(priced, "price", ["brand"]), ["brand"])
+    out = brands.alias("b").join(typical.alias("t"), F.col("b.brand").eqNullSafe(F.col("t.brand")), "left")
+    return out.select("b.brand", "products", "priced_products", F.col("median").alias("median_price"), "reviews", "mean_rating")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from velora.defaults import DISTANCE_QUANTILES, REPORT_WEEKDAYS
 from velora.functions import daypart, haversine_km
+from velora.operators.distribution import summary
 
 START, END = "start", "end"
 
@@ -95,28 +96,18 @@ def ride_distances(rides: DataFrame) -> DataFrame:
     return r.select("ride_id", "start_station_id", "end_station_id", dist.alias("distance_m"), "usertype")
 
 
-def _distance_aggs(c: str = "distance_m"):
-    return [
-        F.max(c).alias("max_m"),
-        F.avg(c).alias("mean_m"),
-        F.stddev_samp(c).alias("stddev_m"),
-        F.median(c).alias("median_m"),
-    ]
+_DISTANCE_NAMES = {"count": "rides", "max": "max_m", "mean": "mean_m", "stddev": "stddev_m", "median": "median_m"}
 
 
 def distance_stats(rides: DataFrame) -> DataFrame:
-    """Maximum, mean, sample standard deviation and exact median of ride distances (metres).
-
-    One aggregate computes all four in a single scan. The exact median keeps a count per distinct
-    distance; distances between a fixed set of stations bound that.
-    """
-    return ride_distances(rides).agg(*_distance_aggs())
+    """Maximum, mean, sample standard deviation and exact median of ride distances (metres), in one row."""
+    return summary(ride_distances(rides), "distance_m", []).withColumnsRenamed(_DISTANCE_NAMES).drop("rides")
 
 
 def distance_stats_by_usertype(rides: DataFrame) -> DataFrame:
     """The distance statistics per ``usertype`` (NULL is its own group), with the count of rides that
     have a distance; a group without any keeps its row."""
-    return ride_distances(rides).groupBy("usertype").agg(F.count("distance_m").alias("rides"), *_distance_aggs())
+    return summary(ride_distances(rides), "distance_m", ["usertype"]).withColumnsRenamed(_DISTANCE_NAMES)
 
 
 def distance_quantiles(rides: DataFrame, quantiles=DISTANCE_QUANTILES, accuracy: int = 10000) -> DataFrame:

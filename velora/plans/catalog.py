@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velora.operators import appliances, films, recommend, rides, venues, zoning
+from velora.operators import appliances, districts, films, fleet, forecast, recommend, rides, venues, zoning
 from velora.operators.zones import zone_table
 from velora.session import work_dir
 from velora.sources import tables
@@ -415,3 +415,44 @@ def stream_film_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out, ck = _stream_dirs(spark, "stream-ratings")
     return streaming.rating_upserts(spark, data_dir, out, ck, pattern="film_ratings.parquet")
+
+
+def stream_bike_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each bike's latest ride left it, kept by a stream of rides."""
+    from velora import streaming
+
+    out, ck = _stream_dirs(spark, "stream-positions")
+    return streaming.bike_positions(spark, data_dir, out, ck, pattern="rides.parquet")
+
+
+# --- planning ------------------------------------------------------------------------------
+
+
+def station_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the fewest bikes and docks with which all rides work out."""
+    return fleet.capacity_plan(_t(spark, data_dir, "rides"))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of bikes between stations that no ride explains."""
+    return fleet.relocations(_t(spark, data_dir, "rides"))
+
+
+def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's departures on the latest fifth of the days, and what the days before let expect."""
+    return forecast.demand_forecast(_t(spark, data_dir, "rides"), save_to=work_dir(spark, "demand-model"))[0]
+
+
+def als_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated errors of six recommender settings, and the test error of the best one."""
+    return recommend.select_model(_current(spark, data_dir), save_to=work_dir(spark, "selected-model"))
+
+
+def venue_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dining district of each venue, if it lies in one."""
+    return districts.venue_districts(_t(spark, data_dir, "venues"))
+
+
+def appliance_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, median price and review ratings per appliance brand."""
+    return appliances.brand_report(_t(spark, data_dir, "appliance_meta"), _t(spark, data_dir, "appliance_reviews"))

@@ -9,16 +9,22 @@ batch sizes and however late rows arrive:
   ``batch_id=N`` of an increments table; a replayed batch overwrites its own partition, so
   nothing is counted twice, and the result is the sum over partitions;
 * rating upserts keep no streaming state: each micro-batch is merged into the stored current-ratings
-  table with a latest-timestamp-wins rule, which is idempotent.
+  table with a latest-timestamp-wins rule, which is idempotent;
+* bike positions keep each bike's latest ride in streaming state and write the changed bikes of each
+  micro-batch as increments, of which the latest per bike counts.
 
 For large streams, the RocksDB state store provider keeps the de-duplication state off-heap.
 """
 
 from velora.streaming.jobs import (
+    bike_positions,
     rating_upserts,
     ride_dedup,
     station_hourly_departures,
+    stored_bike_positions,
     zone_daily_departures,
 )
 
-__all__ = ["ride_dedup", "station_hourly_departures", "zone_daily_departures", "rating_upserts"]
+__all__ = [
+    "ride_dedup", "station_hourly_departures", "zone_daily_departures", "rating_upserts", "bike_positions", "stored_bike_positions",
+]
