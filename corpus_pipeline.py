@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 from velora.llm import classifier, lines, mixing, packing, simhash
 from velora.llm.queries import tokenizer_json
 from velora.llm.statistics import text_statistics
-from velora.llm.stored import stored
+from velora.llm.stored import small_side
+from velora.session import stored
+
+
+def _without(docs: DataFrame, others: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not among the others. A short list goes to every task, so the texts stay where they are."""
+    return docs.join(small_side(stored(others.select("doc_id"), "left-out")), "doc_id", "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts, trained on those with labels."""
     stats = stored(text_statistics(docs), "statistics")
     judged = classifier.classify(stats, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(judged.where("predicted = 1").select("doc_id"), "doc_id", "left_semi")
+    return _without(docs, judged.where("predicted = 0"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +35,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

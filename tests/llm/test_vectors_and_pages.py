@@ -1,5 +1,8 @@
 """Vector search, page texts and URL rules on small made-up rows."""
 
+import random
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +99,45 @@ def test_url_rules_and_model(spark):
         ("notexample.org", "", None), ("", "", None), ("", "", None)]
     assert [found[i].verdict for i in (0, 1, 2, 6, 7)] == ["block", "allow", "block", "block", "allow"]
     assert urls.judge(df, labelled.limit(0), rules).where("verdict = 'allow'").count() == 6
+
+
+def test_names_of_sections_do_not_drop_their_text():
+    page = """<article><p>one<section id="search-results"><p>two</section><section class="related-work">three</section><p class="ad-hoc">four
+    <h2 class="widget-title">five</h2><div class="comment-list">nice!</div><div class="ad">buy</div><p>six</article>"""
+    assert pages.main_texts([page]) == ["one\n\ntwo\n\nthree\n\nfour\n\nfive\n\nsix"]
+    assert pages.main_texts([page.replace("article", "div")]) == pages.main_texts([page])
+
+
+def test_deep_and_long_pages():
+    deep = f"<article>{'<div>' * 5000}a story"
+    assert pages.main_texts([deep] * 3) == ["a story"] * 3
+
+    def page(n):
+        return "".join(f"<p id='p{n}-{i}' class='c{i}'>part {i} of {n}</p>" for i in range(2000)) + "<p>Our site</p>"
+
+    assert pages.main_texts([page(n) for n in range(8)]) == ["\n\n".join(f"part {i} of {n}" for i in range(2000)) for n in range(8)]
+
+
+def test_matching_equals_brute_force():
+    """The largest matching of small random trees, against trying every choice of children."""
+    draw = random.Random(2)
+
+    def tree(depth):
+        return {label: tree(depth - 1) for label in draw.sample("abcd", draw.randint(0, 4))} if depth else {}
+
+    def largest(a, b):
+        both = [label for label in a if label in b]
+        order, best = list(b), 0
+        for n in range(len(both) + 1):
+            for some in combinations(both, n):
+                if [order.index(x) for x in some] == sorted(order.index(x) for x in some):
+                    best = max(best, sum(1 + largest(a[x], b[x]) for x in some))
+        return best
+
+    def listed(node, paths, at=0):
+        return [at, *(place for label, below in node.items() for place in listed(below, paths, paths[at, label]))]
+
+    for _ in range(200):
+        a, b, paths = tree(3), tree(3), pages.Paths()
+        found = pages.matched(tuple(listed(a, paths)), tuple(listed(b, paths)), paths)
+        assert len(found) == 1 + largest(a, b) and all(paths.above[place] in found for place in found)

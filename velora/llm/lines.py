@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velora.llm.runs import run_starts, whole_runs
-from velora.llm.stored import small_side, stored
+from velora.llm.stored import small_side
 from velora.llm.words import Hasher, Words, mix, slices
+from velora.session import stored
 
 #: Hashed words are counted in so many cells, whatever the size of the corpus.
 CELLS = 1 << 20

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from functools import lru_cache
 from html import unescape
@@ -11,8 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velora.llm.stored import small_side, stored
+from velora.llm.stored import small_side
 from velora.llm.urls import host
+from velora.session import stored
 
 #: At most about so many pages of a host are aligned together.
 GROUP = 200
@@ -37,8 +39,13 @@ ASIDE_WORDS = set(
     "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices overlay pagination popup "
     "promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-# Words that only say in an article where its own heading is, and those that turn the next word into a remark on the layout.
-HEADING_WORDS, LAYOUT_WORDS = {"header", "masthead"}, {"has", "no", "with", "without"}
+# Words that may stand beside these in one name, as in comment-list. Any other word makes it a name of something else.
+NEUTRAL_WORDS = set(
+    "area bar block body bottom box button container content count form group inner item left links list main outer panel right section "
+    "site slot thread top wrap wrapper".split()
+)
+# Words that only say in an article where its own heading is.
+HEADING_WORDS = {"header", "masthead"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 
 TAG = re.compile(
@@ -52,13 +59,34 @@ SKIPPED_TAG = re.compile(
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
+class Paths(dict):
+    """Numbers for the places of elements: by the number of the element around it and its own label. 0 is the page."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.above = [0]
+
+    def __missing__(self, place: tuple[int, str]) -> int:
+        self[place] = len(self.above)
+        self.above.append(place[0])
+        return self[place]
+
+
 @lru_cache(maxsize=4096)
 def _names(attributes: str) -> tuple[str, frozenset[str]]:
-    """A label of the first class, id or role, and those of their words that mark an aside."""
-    found = [v for x in NAMES.finditer(attributes) if (v := x[2] or x[3] or x[4])]
-    words = re.findall(r"[a-z]+", " ".join(re.sub(r"([a-z])([A-Z])", r"\1 \2", v) for v in found).lower())
-    marks = frozenset(w for before, w in zip(["", *words], words) if w in ASIDE_WORDS and before not in LAYOUT_WORDS)
-    return (f".{found[0]}" if found else ""), marks
+    """A label of the first class or role, and the words of class, id and role that mark an aside.
+
+    Ids often differ from element to element, so they are no label. A name counts as a mark if all its words are such words
+    or neutral: comments and comment-list do, search-results and has-sidebar do not.
+    """
+    found = {x[1].lower(): v for x in reversed([*NAMES.finditer(attributes)]) if (v := x[2] or x[3] or x[4])}
+    label = next((f".{found[name]}" for name in ("class", "role") if name in found), "")
+    marks: set[str] = set()
+    for name in " ".join(found.values()).split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if words <= ASIDE_WORDS | NEUTRAL_WORDS:
+            marks |= words & ASIDE_WORDS
+    return label, frozenset(marks)
 
 
 def skipped(html: str) -> dict[int, int]:
@@ -77,8 +105,8 @@ def skipped(html: str) -> dict[int, int]:
     return ends
 
 
-def blocks(html: str) -> list[tuple[str, bool, str]]:
-    """The blocks of text outside asides in page order: the labels of the elements around it, whether these include
+def blocks(html: str, paths: Paths) -> list[tuple[int, bool, str]]:
+    """The blocks of text outside asides in page order: the place of the element around it, whether it lies in
     an article or main element, and the text with white space turned into single spaces.
 
     Elements that mark an aside do not count as one if they lie around the article with the most text or, on pages
@@ -88,8 +116,8 @@ def blocks(html: str) -> list[tuple[str, bool, str]]:
     # around has the marks outside each; number 0 is the page outside all articles.
     kinds: list[str] = []
     around: list[tuple[int, ...]] = [()]
-    stack: list[tuple[str, str, tuple[int, ...], int]] = [("", "", (), 0)]
-    out: list[tuple[str, tuple[int, ...], int, str]] = []
+    stack: list[tuple[str, int, tuple[int, ...], int]] = [("", 0, (), 0)]
+    out: list[tuple[int, tuple[int, ...], int, str]] = []
     parts: list[str] = []
 
     def flush() -> None:
@@ -160,7 +188,7 @@ def blocks(html: str) -> list[tuple[str, bool, str]]:
             kinds.append("words")
         if len(marks) > len(stack[-1][2]):
             flush()
-        stack.append((tag, f"{path}/{tag}{name}", marks, article))
+        stack.append((tag, paths[path, tag + name], marks, article))
     flush()
     if len(around) > 1:
         sizes = Counter()
@@ -175,47 +203,72 @@ def blocks(html: str) -> list[tuple[str, bool, str]]:
     return [(path, article > 0, text) for path, marks, article, text in out if wrappers.issuperset(marks)]
 
 
-def shape(paths: list[str]) -> tuple:
-    """The tree of element labels of a page; equal siblings are one node."""
-    tree: dict = {}
-    for path in paths:
-        node = tree
-        for label in path.split("/")[1:]:
-            node = node.setdefault(label, {})
-
-    def frozen(node: dict) -> tuple:
-        return tuple((label, frozen(below)) for label, below in node.items())
-
-    return frozen(tree)
-
-
-def matched(a: tuple, b: tuple, above: str = "") -> list[str]:
-    """The paths of the largest simple tree matching: equal labels in equal order, parents before children."""
-    best: list[list[list[str]]] = [[[] for _ in range(len(b) + 1)] for _ in range(len(a) + 1)]
-    for i, (label, below) in enumerate(a):
-        for j, (other, other_below) in enumerate(b):
-            choice = max(best[i][j + 1], best[i + 1][j], key=len)
-            if label == other:
-                path = f"{above}/{label}"
-                pair = [*best[i][j], path, *matched(below, other_below, path)]
-                choice = max(choice, pair, key=len)
-            best[i + 1][j + 1] = choice
-    return best[-1][-1]
-
-
-def template(pages: list[tuple[tuple[str, str], ...]], own: float = 0.0) -> set[tuple[str, str]]:
-    """The texts, with their paths, that nearly all pages have at one place of the most common shape.
+def shape(places: list[int], paths: Paths) -> tuple[int, ...]:
+    """The tree of elements around the texts of a page, each after the one around it; equal siblings are one."""
+    tree: dict[int, None] = {0: None}
+    for place in places:
+        new = []
+        while place not in tree:
+            new.append(place)
+            place = paths.above[place]
+        tree.update(dict.fromkeys(reversed(new)))
+    return tuple(tree)
+
+
+def heaviest(children: list[int], order: dict[int, int], weights: dict[int, int]) -> list[int]:
+    """The children of greatest total weight whose places in ``order`` rise."""
+    lasts: list[int] = []  # places in order, with the best totals that end there, both rising
+    totals: list[int] = []
+    before: dict[int, int | None] = {}
+    for child in children:
+        at = bisect_left(lasts, order[child])
+        total = weights[child] + (totals[at - 1] if at else 0)
+        before[child] = lasts[at - 1] if at else None
+        to = at
+        while to < len(lasts) and totals[to] <= total:
+            to += 1
+        lasts[at:to], totals[at:to] = [order[child]], [total]
+    child_at, chosen, last = {order[c]: c for c in children}, [], lasts[-1] if lasts else None
+    while last is not None:
+        chosen.append(child_at[last])
+        last = before[chosen[-1]]
+    return chosen
+
+
+def matched(a: tuple[int, ...], b: tuple[int, ...], paths: Paths) -> set[int]:
+    """The largest simple tree matching of two trees: equal labels in equal order, parents before children.
+
+    Siblings have different labels, so an element can only match the one at the same place.
+    """
+    order = {place: i for i, place in enumerate(b)}
+    children: dict[int, list[int]] = {place: [] for place in a if place in order}
+    for place in children:
+        if place:
+            children[paths.above[place]].append(place)
+    weights, chosen = {}, {}
+    for place in reversed(children):
+        chosen[place] = heaviest(children[place], order, weights)
+        weights[place] = 1 + sum(weights[c] for c in chosen[place])
+    kept, waiting = set(), [0]
+    while waiting:
+        kept.add(place := waiting.pop())
+        waiting += chosen[place]
+    return kept
+
+
+def template(pages: list[tuple[tuple[int, str], ...]], paths: Paths, own: float = 0.0) -> set[tuple[int, str]]:
+    """The texts, with their places, that nearly all pages have at one place of the most common shape.
 
     Equal pages count once. So do all pages that would keep less than a share ``own`` of their characters: these are
     near copies of one text, which must not take it for template.
     """
     pages = sorted(set(pages))
-    shapes = [shape([path for path, _ in page]) for page in pages]
+    shapes = [shape([place for place, _ in page], paths) for page in pages]
     common = Counter(shapes).most_common(1)[0][0]
-    slots = {s: set(matched(s, common)) for s in set(shapes)}
+    slots = {s: matched(s, common, paths) for s in set(shapes)}
     aligned = [{x for x in page if x[0] in slots[s]} for page, s in zip(pages, shapes)]
 
-    def frequent(rows: list[set[tuple[str, str]]]) -> set[tuple[str, str]]:
+    def frequent(rows: list[set[tuple[int, str]]]) -> set[tuple[int, str]]:
         counts = Counter(x for row in rows for x in row)
         return {x for x, n in counts.items() if n >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(rows))}
 
@@ -232,11 +285,12 @@ def main_texts(pages: list[str]) -> list[str]:
     If a page marks its article, nothing outside it is content. What nearly all different articles of the host have
     at one place is template, and so is what nearly all pages have where no article is marked; the rest is content, but for asides.
     """
-    found = [blocks(html) for html in pages]
+    paths = Paths()
+    found = [blocks(html, paths) for html in pages]
     articles = [tuple((path, text) for path, inside, text in page if inside) for page in found]
     wholes = [tuple((path, text) for path, _, text in page) for page in found]
-    marked = template([a for a in articles if a], OWN_SHARE) if any(articles) else set()
-    unmarked = template([w for w in wholes if w]) if any(w and not a for a, w in zip(articles, wholes)) else set()
+    marked = template([a for a in articles if a], paths, OWN_SHARE) if any(articles) else set()
+    unmarked = template([w for w in wholes if w], paths) if any(w and not a for a, w in zip(articles, wholes)) else set()
     return ["\n\n".join(x[1] for x in a or w if x not in (marked if a else unmarked)) for a, w in zip(articles, wholes)]
 
 

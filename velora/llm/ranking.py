@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velora.llm.stored import small_side, stored
+from velora.llm.stored import small_side
 from velora.llm.words import slices
+from velora.session import stored
 
 #: A term is a run of ASCII letters, digits and characters beyond ASCII, here as UTF-8 bytes.
 TERM = rb"[0-9A-Za-z\x80-\xff]"

@@ -1,23 +1,10 @@
-"""Intermediate tables that later jobs read instead of computing them again."""
+"""Joins that broadcast a table only after counting it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velora.session import work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new folder under the cluster's checkpoint folder, and read back.
-
-    A lost executor then costs one read, not the steps before. The folder is left to whoever
-    clears the checkpoint folder.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def small_side(df: DataFrame, items: str | None = None, most: int = 1_000_000) -> DataFrame:
     """A stored table of narrow rows, marked for broadcast if it is small; else joins shuffle it.

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velora.llm.stored import small_side, stored
+from velora.llm.stored import small_side
 from velora.llm.words import Hasher, Words, slices
+from velora.session import stored
 
 
 def window_phrases(t: Words, hasher: Hasher, hashes: np.ndarray, window: int, phrase: int) -> np.ndarray:
