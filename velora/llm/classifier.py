@@ -80,10 +80,12 @@ def fit(known: DataFrame, features: int = 256, width: float = 4.0, ridge: float
     steps, levels = points["raw"].to_numpy(), isotonic(points["raw"], points["mean"], points["n"])
 
     @F.pandas_udf("double")
-    def calibrated(scores: pd.Series) -> pd.Series:
-        return pd.Series(np.interp(scores, steps, levels))
+    def calibrated(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:  # one function, so one Python worker for each task
+        for columns in batches:
+            scores = fourier(np.column_stack(columns).astype(float), centre, scale, features, width, seed) @ weights
+            yield pd.Series(np.interp(scores, steps, levels))
 
-    return lambda: calibrated(raw(*SHARES))
+    return lambda: calibrated(*SHARES)
 
 
 def labelled(stats: DataFrame, labels: DataFrame) -> DataFrame:
