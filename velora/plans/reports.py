@@ -12,20 +12,20 @@ from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velora.defaults import CHOSEN_GENRES, LOW_RATING_BELOW, SPLIT_SEED, TARGET_FILM, TOP_K
-from velora.operators import appliances, films, recommend, rides, venues, zoning
+from velora.operators import appliances, films, forecast, recommend, rides, venues, zoning
 from velora.operators.zones import zone_table
+from velora.plans import catalog
 from velora.session import checkpoint_root, job_session, materialize
 from velora.sources import schemas
 from velora.sources.readers import read_csv, read_geojson_features, read_json_lines
 from velora.sources.writers import write_csv, write_table
 
-DIGITS = 6
-
 
 def _save(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/{name}"
@@ -33,14 +33,10 @@ def _save(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFr
     return spark.read.parquet(path)
 
 
-def _round(df: DataFrame, *cols: str) -> DataFrame:
-    return df.withColumns({c: F.round(F.col(c), DIGITS) for c in cols})
-
-
 def run_venue_distance_report(spark: SparkSession, venues_csv: str, out_dir: str, header: bool = False) -> DataFrame:
     """The k venues nearest the default query point, then the k closest and k farthest pairs."""
     v = read_csv(spark, venues_csv, schemas.VENUES, header=header)
-    report = _round(venues.distance_report(v), "distance_km")
+    report = venues.distance_report(v)
     return _save(spark, report, out_dir, "venue_distance_report")
 
 
@@ -63,7 +59,7 @@ def run_similar_films_report(
     """The k films most cosine-similar to ``target`` by per-user rating vectors."""
     ratings = read_csv(spark, ratings_csv, schemas.FILM_RATINGS, header=True)
     f = read_csv(spark, films_csv, schemas.FILMS, header=True)
-    report = _round(films.similar_films(f, films.current_ratings(ratings), target, k), "similarity")
+    report = films.similar_films(f, films.current_ratings(ratings), target, k)
     return _save(spark, report, out_dir, "similar_films_report")
 
 
@@ -87,8 +83,7 @@ def run_zone_trip_report(spark: SparkSession, rides_csv: str, zones_geojson: str
 def run_ride_distance_report(spark: SparkSession, rides_csv: str, out_dir: str) -> DataFrame:
     """Maximum, mean, sample deviation and exact median of ride distance in metres."""
     r = read_csv(spark, rides_csv, schemas.RIDES, header=True)
-    report = _round(rides.distance_stats(r), "max_m", "mean_m", "stddev_m", "median_m")
-    return _save(spark, report, out_dir, "ride_distance_report")
+    return _save(spark, rides.distance_stats(r), out_dir, "ride_distance_report")
 
 
 def run_station_demand_report(spark: SparkSession, rides_csv: str, out_dir: str) -> DataFrame:
@@ -122,6 +117,26 @@ def run_als_evaluation_report(spark: SparkSession, ratings_csv: str, out_dir: st
     return _save(spark, report, out_dir, "als_evaluation_report")
 
 
+def run_station_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The forecast of daily departures per station (the returned table), its error against that of one mean
+    (``errors/``) and the fitted model (``model/``)."""
+    predicted, errors = forecast.demand_forecast(spark.read.parquet(f"{data_dir}/rides.parquet"), save_to=f"{out_dir}/model")
+    write_table(errors, f"{out_dir}/errors")
+    return _save(spark, predicted, out_dir, "station_demand_forecast")
+
+
+def run_als_model_selection(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The cross-validated errors of the recommender's settings, and the best model (``model/``)."""
+    checkpoint_root(spark)
+    ratings = films.current_ratings(spark.read.parquet(f"{data_dir}/film_ratings.parquet"))
+    return _save(spark, recommend.select_model(ratings, save_to=f"{out_dir}/model"), out_dir, "als_model_selection")
+
+
+def _table_job(query: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str, str], DataFrame]:
+    """A job that writes a named query over a folder of Parquet tables."""
+    return lambda spark, data_dir, out_dir: _save(spark, query(spark, data_dir), out_dir, query.__name__)
+
+
 JOBS = {
     "venue_distance_report": (run_venue_distance_report, ["venues_csv"]),
     "lowest_rated_appliances_report": (run_lowest_rated_appliances_report, ["reviews_csv", "meta_json"]),
@@ -131,6 +146,12 @@ JOBS = {
     "station_demand_report": (run_station_demand_report, ["rides_csv"]),
     "genre_leaderboards_report": (run_genre_leaderboards_report, ["films_csv", "ratings_csv"]),
     "als_evaluation_report": (run_als_evaluation_report, ["ratings_csv"]),
+    "station_demand_forecast": (run_station_demand_forecast, ["data_dir"]),
+    "als_model_selection": (run_als_model_selection, ["data_dir"]),
+    "station_capacity_plan": (_table_job(catalog.station_capacity_plan), ["data_dir"]),
+    "bike_relocations": (_table_job(catalog.bike_relocations), ["data_dir"]),
+    "venue_districts": (_table_job(catalog.venue_districts), ["data_dir"]),
+    "appliance_brand_report": (_table_job(catalog.appliance_brand_report), ["data_dir"]),
 }
 
 
