@@ -6,12 +6,13 @@ before the join to metadata, so the join sees one row per product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velora.defaults import LOW_RATING_BELOW, MIN_REVIEWS_EXCLUSIVE, TOP_K
 from velora.operators.distribution import medians, value_counts
 from velora.operators.pairs import rank_rows
+from velora.session import materialize
 
 
 def counted_reviews(reviews: DataFrame) -> DataFrame:
@@ -94,3 +95,37 @@ def brand_report(meta: DataFrame, reviews: DataFrame) -> DataFrame:
     typical = medians(value_counts(priced, "price", ["brand"]), ["brand"])
     out = brands.alias("b").join(typical.alias("t"), F.col("b.brand").eqNullSafe(F.col("t.brand")), "left")
     return out.select("b.brand", "products", "priced_products", F.col("median").alias("median_price"), "reviews", "mean_rating")
+
+
+def rating_shifts(reviews: DataFrame, meta: DataFrame, more_than: int = 10) -> DataFrame:
+    """Per product, the time that splits its reviews into two levels of rating most clearly.
+
+    Both sides need more than ``more_than`` reviews. The split has the highest ``reviews_before * reviews_after *
+    (mean_after - mean_before)^2``; of splits within a relative 1e-9 of it, the earliest counts. Reviews are
+    added up per instant and dealt to ranges of time, so a product with most of all reviews is spread over many tasks.
+    """
+    instants = counted_reviews(reviews).groupBy("item", "timestamp").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    instants = materialize(instants.repartitionByRange("item", "timestamp").withColumn("part", F.spark_partition_id()))
+    parts = instants.groupBy("item", "part").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
+    whole, earlier = Window.partitionBy("item"), Window.partitionBy("item").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("item", "part", *(F.sum(c).over(w).alias(f"{name}_{c}") for c in ("n", "stars") for name, w in (("all", whole), ("earlier", earlier))))
+    in_part = Window.partitionBy("item", "part").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(c: str) -> Column:
+        return F.coalesce(F.col(f"earlier_{c}"), F.lit(0)) + F.coalesce(F.sum(c).over(in_part), F.lit(0))
+
+    splits = instants.join(parts, ["item", "part"]).withColumns({"reviews_before": before("n"), "stars_before": before("stars")})
+    splits = splits.withColumn("reviews_after", F.col("all_n") - F.col("reviews_before"))
+    splits = splits.filter((F.col("reviews_before") > more_than) & (F.col("reviews_after") > more_than)).withColumns({
+        "mean_before": F.col("stars_before") / F.col("reviews_before"),
+        "mean_after": (F.col("all_stars") - F.col("stars_before")) / F.col("reviews_after"),
+    })
+    gap = F.col("mean_after") - F.col("mean_before")
+    splits = splits.withColumn("score", F.col("reviews_before").cast("double") * F.col("reviews_after") * gap * gap)
+    best = splits.groupBy("item").agg(F.max("score").alias("best"))
+    columns = ["reviews_before", "mean_before", "reviews_after", "mean_after"]
+    found = splits.join(best, "item").filter(F.col("score") >= F.col("best") * (1 - 1e-9)).groupBy("item").agg(
+        F.min(F.struct("timestamp", *columns)).alias("split")
+    )
+    titles = products(meta).select(F.col("asin").alias("item"), "title")
+    return found.join(titles, "item", "left").select("item", "title", F.col("split.timestamp").alias("shifted_at"), *(f"split.{c}" for c in columns))

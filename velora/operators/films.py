@@ -8,7 +8,7 @@ film.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velora.defaults import CHOSEN_GENRES, MIN_RATINGS_EXCLUSIVE, TARGET_FILM, TOP_K
@@ -270,3 +270,19 @@ def genre_distinct_raters(films: DataFrame, ratings: DataFrame, lg_config_k: int
     return g.groupBy("genre").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sk", True)).cast("bigint").alias("raters")
     )
+
+
+def rater_retention(events: DataFrame) -> DataFrame:
+    """Of the users whose first rating fell in a month (UTC), how many rated in each later month.
+
+    All events with a rating count, also those replaced later. A month in which no user of the cohort rated has no row.
+    """
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")), "month")
+    active = events.filter(F.col("rating").isNotNull()).select("user_id", month.alias("month")).distinct()
+    active = active.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = active.groupBy("cohort", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("active_users"))
+    all_users = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_users", all_users).select(
+        "cohort", "months_since", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )

@@ -1,13 +1,13 @@
-"""Where bikes are: how many a station needs, and which ones moved without a ride.
+"""Where bikes are: how many a station needs, how many are out at once, and which ones moved without a ride.
 
-Both follow events in time order. Each date of a station or bike is worked through on its own, and only one
+All follow events in time order. Each date of a station or bike is worked through on its own, and only one
 row per date is put in order over the whole period. So a station or bike with a large share of all rides
 is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velora.operators.rides import START, end_columns, ride_ends, unique_rides
@@ -57,3 +57,46 @@ def relocations(rides: DataFrame) -> DataFrame:
         F.col("ride.start_station_id").alias("to_station_id"), F.col("before.stoptime").alias("left_at"),
         F.col("ride.starttime").alias("found_at"),
     )
+
+
+def daily_peak(rides: DataFrame) -> DataFrame:
+    """Per date with a ride under way: the most rides at one instant, the first such instant, and the hours ridden.
+
+    A ride is under way from its start up to, but not including, its stop; rides without a later stop do not count.
+    Changes are added up within minutes, then minutes within dates, then dates, so no task needs all rides of a date, and
+    a ride of many days is two changes however long it lasts. Dates without any change keep the number of the date before.
+    """
+    r = unique_rides(rides, ["starttime", "stoptime"]).filter(F.col("stoptime") > F.col("starttime"))
+    ends = F.array(F.struct(F.col("starttime").alias("ts"), F.lit(1).alias("change")), F.struct(F.col("stoptime").alias("ts"), F.lit(-1).alias("change")))
+    changes = r.select(F.inline(ends)).groupBy("ts").agg(F.sum("change").alias("change"))
+    # What earlier dates leave is there from midnight, unless it changes at that instant.
+    midnights = changes.select(F.to_date("ts").cast("timestamp_ntz").alias("ts"), F.lit(0).cast("long")).distinct()
+    changes = changes.union(midnights).groupBy("ts").agg(F.sum("change").alias("change")).withColumns({
+        "day": F.to_date("ts"), "minute": F.hour("ts") * 60 + F.minute("ts"), "left": F.expr("86400 - hour(ts) * 3600 - minute(ts) * 60 - extract(SECOND FROM ts)"),
+    })
+
+    def first_peak(height: Column) -> Column:
+        return F.min(F.struct((-height).alias("height"), "ts"))
+
+    steps = changes.withColumn("height", F.sum("change").over(Window.partitionBy("day", "minute").orderBy("ts")))
+    minutes = steps.groupBy("day", "minute").agg(
+        F.sum("change").alias("change"), F.sum(F.col("change") * F.col("left")).alias("seconds"), first_peak(F.col("height")).alias("peak")
+    )
+    so_far = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.withColumn("before", F.coalesce(F.sum("change").over(so_far.partitionBy("day")), F.lit(0))).withColumn("ts", F.col("peak.ts"))
+    days = minutes.groupBy("day").agg(
+        F.sum("change").alias("change"), F.sum("seconds").alias("seconds"), first_peak(F.col("before") - F.col("peak.height")).alias("peak")
+    )
+    by_day = Window.orderBy("day")
+    days = days.withColumns({
+        "before": F.coalesce(F.sum("change").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)), "next": F.lead("day").over(by_day),
+    })
+    busy = days.select(
+        "day", (F.col("before") - F.col("peak.height")).alias("peak_in_use"), F.col("peak.ts").alias("peak_at"),
+        ((F.col("before") * 86400 + F.col("seconds")).cast("double") / 3600).alias("bike_hours"),
+    )
+    after = F.col("before") + F.col("change")
+    quiet = days.filter((after > 0) & (F.datediff("next", "day") > 1)).select(
+        F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next", 1))).alias("day"), after.alias("peak_in_use")
+    ).select("day", "peak_in_use", F.col("day").cast("timestamp_ntz").alias("peak_at"), (F.col("peak_in_use") * 24).cast("double").alias("bike_hours"))
+    return busy.filter("peak_in_use > 0").unionByName(quiet)

@@ -456,3 +456,23 @@ def venue_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def appliance_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, median price and review ratings per appliance brand."""
     return appliances.brand_report(_t(spark, data_dir, "appliance_meta"), _t(spark, data_dir, "appliance_reviews"))
+
+
+def fleet_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the most bikes out at once, when that was, and the hours ridden."""
+    return fleet.daily_peak(_t(spark, data_dir, "rides"))
+
+
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users who began rating in a month still rate in each later one."""
+    return films.rater_retention(_t(spark, data_dir, "film_ratings"))
+
+
+def appliance_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each appliance's ratings moved to a new level."""
+    return appliances.rating_shifts(_t(spark, data_dir, "appliance_reviews"), _t(spark, data_dir, "appliance_meta"))
+
+
+def venue_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Venue records under different ids that may register the same place twice."""
+    return venues.possible_duplicates(_t(spark, data_dir, "venues"))

@@ -152,6 +152,10 @@ JOBS = {
     "bike_relocations": (_table_job(catalog.bike_relocations), ["data_dir"]),
     "venue_districts": (_table_job(catalog.venue_districts), ["data_dir"]),
     "appliance_brand_report": (_table_job(catalog.appliance_brand_report), ["data_dir"]),
+    "fleet_daily_peak": (_table_job(catalog.fleet_daily_peak), ["data_dir"]),
+    "rater_retention": (_table_job(catalog.rater_retention), ["data_dir"]),
+    "appliance_rating_shifts": (_table_job(catalog.appliance_rating_shifts), ["data_dir"]),
+    "venue_duplicates": (_table_job(catalog.venue_duplicates), ["data_dir"]),
 }
 
 
