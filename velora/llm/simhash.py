@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import accumulate, combinations
 
@@ -14,24 +15,48 @@ from velora.operators.components import components
 from velora.llm.runs import run_starts, whole_runs
 from velora.session import stored
 
+_SPACE = re.compile(rb"[ \t-\r]")
+
 #: Cells with more fingerprints are compared in parts, each pair of parts in a task of its own.
 CELL = 20_000
 
 
-def fingerprint(text: bytes, size: int) -> int:
-    """Each bit is the majority of that bit in the XXH64 hashes of all shingles; 0 without words."""
+def _words(text: bytes, most: int) -> Iterator[list[bytes]]:
+    """The words of the text, A-Z lower-cased, from pieces of about ``most`` bytes."""
+    at = 0
+    while at < len(text):
+        space = _SPACE.search(text, at + most)
+        to = space.start() if space else len(text)
+        yield text[at:to].lower().split()
+        at = to
+
+
+def _ones(words: list[bytes], size: int) -> np.ndarray:
+    """For each bit, in how many XXH64 hashes of the shingles it is set."""
     from xxhash import xxh64_intdigest
 
-    words = text.lower().split()
-    if not words:
-        return 0
-    size = min(size, len(words))
     ends = list(accumulate((len(w) + 1 for w in words), initial=0))
     joined = b" ".join(words)
     hashes = [xxh64_intdigest(joined[a : b - 1], 42) for a, b in zip(ends, ends[size:])]
     bits = np.unpackbits(np.array(hashes, dtype="<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    ones = np.add.reduce(bits, axis=0, dtype=np.int32)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
+    return np.add.reduce(bits, axis=0, dtype=np.int64)
+
+
+def fingerprint(text: bytes, size: int, most: int = 1 << 20) -> int:
+    """Each bit is the majority of that bit in the XXH64 hashes of all shingles; 0 without words.
+
+    Pieces of about ``most`` bytes are added up, so memory beyond the text itself does not grow with its length.
+    """
+    ones, shingles, words = np.zeros(64, dtype=np.int64), 0, []
+    for more in _words(text, most):
+        words += more
+        if len(words) >= size:
+            ones += _ones(words, size)
+            shingles += len(words) - size + 1
+            words = words[len(words) - size + 1 :]
+    if not shingles and words:
+        ones, shingles = _ones(words, len(words)), 1
+    return int(np.packbits(2 * ones > shingles, bitorder="little").view("<u8")[0])
 
 
 def fingerprints(docs: DataFrame, size: int = 3) -> DataFrame:
