@@ -1,6 +1,6 @@
 """Column expressions shared by the operators. Every function returns a ``Column``."""
 
-from velora.functions.geo import EARTH_RADIUS_KM, haversine_km, haversine_h, unit_vector
+from velora.functions.geo import EARTH_RADIUS_KM, haversine_km, haversine_km_radians, haversine_h, unit_vector
 from velora.functions.time import daypart, DAYPARTS
 from velora.functions.text import genre_tokens
 from velora.functions.split import split_bucket, split_hash, is_training
@@ -9,6 +9,7 @@ from velora.functions.polygon import strictly_inside
 __all__ = [
     "EARTH_RADIUS_KM",
     "haversine_km",
+    "haversine_km_radians",
     "haversine_h",
     "unit_vector",
     "daypart",
