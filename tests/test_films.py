@@ -79,6 +79,18 @@ def test_pair_similarities_brute_force(spark):
         assert got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1], rel_tol=1e-12)
 
 
+def test_pair_similarities_shuffle_ratings_and_not_pairs(spark):
+    fl = spark.createDataFrame([(m, f"t{m}", "X") for m in range(60)], F_)
+    # One user rated all films, so there are 30 times as many pairs as ratings; a film rated 0 has no direction.
+    cur = films.current_ratings(spark.createDataFrame([(1, m, float(m % 5), 0) for m in range(60)], R))
+    pairs = films.pair_similarities(fl, cur, chunk_rows=20)
+    exchanges = [line for line in pairs._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange" in line]
+    assert exchanges and not any("movie_a" in line for line in exchanges)
+    got = pairs.collect()
+    assert len({(r.movie_a, r.movie_b) for r in got}) == len(got) == 60 * 59 // 2
+    assert all((r.similarity is None) == (r.movie_a % 5 == 0 or r.movie_b % 5 == 0) for r in got)
+
+
 def test_distinct_raters_sketch_within_tolerance(spark):
     fl = spark.createDataFrame([(1, "a", "Drama|Comedy"), (2, "b", "Drama")], F_)
     rows = [(u, 1 + u % 2, 3.0, 0) for u in range(5000)]
